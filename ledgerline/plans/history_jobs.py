@@ -89,7 +89,7 @@ f AS (
 ),
 g AS (SELECT *, SUM(chg) OVER (PARTITION BY agrmnt_id ORDER BY rn) AS run FROM f),
 r AS (
-    SELECT agrmnt_id, arg_min(actual_from_dt, rn) AS actual_from_dt, arg_max(actual_to_dt, rn) AS actual_to_dt,
+    SELECT agrmnt_id, arg_min_null(actual_from_dt, rn) AS actual_from_dt, arg_max_null(actual_to_dt, rn) AS actual_to_dt,
            client_id, product_id, interest_rate
     FROM g GROUP BY agrmnt_id, run, client_id, product_id, interest_rate
 )
@@ -156,3 +156,32 @@ p AS (
 SELECT agrmnt_id, earlier_sk, later_sk, e_to AS earlier_to_dt, l_from AS later_from_dt, {_PAIR_RULES}
 FROM p WHERE later_sk IS NOT NULL AND (l_from IS NULL OR e_to IS NULL OR l_from <> e_to + 1)
 """
+
+RUN_BOUNDARY_SPLIT_SQL = f"""
+WITH f AS (
+    SELECT *,
+           COALESCE(NOT (LAG(client_id) OVER w IS NOT DISTINCT FROM client_id
+                         AND LAG(product_id) OVER w IS NOT DISTINCT FROM product_id
+                         AND LAG(interest_rate) OVER w IS NOT DISTINCT FROM interest_rate)
+                    OR ROW_NUMBER() OVER w = 1, TRUE) AS s,
+           COALESCE(NOT (LEAD(client_id) OVER w IS NOT DISTINCT FROM client_id
+                         AND LEAD(product_id) OVER w IS NOT DISTINCT FROM product_id
+                         AND LEAD(interest_rate) OVER w IS NOT DISTINCT FROM interest_rate)
+                    OR ROW_NUMBER() OVER w = COUNT(*) OVER (PARTITION BY agrmnt_id), TRUE) AS e
+    FROM dim_dep_agreement WINDOW w AS (PARTITION BY agrmnt_id ORDER BY {_ORDER}, sk ASC NULLS LAST)
+)
+SELECT sk, agrmnt_id, actual_from_dt, actual_to_dt, client_id, product_id, interest_rate,
+       CASE WHEN s AND e THEN 'single' WHEN s THEN 'start' ELSE 'end' END AS role
+FROM f WHERE s OR e
+"""
+
+RUN_ENDPOINT_JOIN_SQL = f"""
+WITH b AS ({RUN_BOUNDARY_SPLIT_SQL}),
+n AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY agrmnt_id, role ORDER BY {_ORDER}, sk ASC NULLS LAST) AS k
+    FROM b WHERE role <> 'single'
+)
+SELECT s.agrmnt_id, s.actual_from_dt, e.actual_to_dt, s.client_id, s.product_id, s.interest_rate
+FROM n s JOIN n e ON s.agrmnt_id IS NOT DISTINCT FROM e.agrmnt_id AND s.k = e.k
+WHERE s.role = 'start' AND e.role = 'end'
+"""

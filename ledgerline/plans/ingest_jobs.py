@@ -216,3 +216,165 @@ def rolling_transaction_count_from_csv(
     if feature_table:
         rows, _ = save_if_absent_then_read(spark, rows, feature_table)
     return features.order_features(rows)
+
+
+# Reference SQL (DuckDB, RE2 patterns) for the decoding rules, written
+# independently of the column expressions above.
+_UUID_SQL = """CASE WHEN regexp_full_match(replace(regexp_replace(replace(replace({x}, 'urn:', ''), 'uuid:', ''),
+        '^[{{}}]+|[{{}}]+$', '', 'g'), '-', ''), '[0-9a-fA-F]{{32}}')
+    THEN lower(regexp_replace(replace(regexp_replace(replace(replace({x}, 'urn:', ''), 'uuid:', ''),
+        '^[{{}}]+|[{{}}]+$', '', 'g'), '-', ''),
+        '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '\\1-\\2-\\3-\\4-\\5')) END"""
+
+_INT_SQL = """CASE WHEN regexp_full_match({x}, '\\s*[+-]?[0-9]+\\s*')
+    THEN TRY_CAST(regexp_extract({x}, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) END"""
+
+_DATE_SQL = """CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+     AND CAST(split_part({x}, '-', 1) AS INTEGER) >= 1
+    THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(split_part({x}, '-', 1) AS INTEGER),
+        CAST(split_part({x}, '-', 2) AS INTEGER), CAST(split_part({x}, '-', 3) AS INTEGER)) AS DATE) END"""
+
+_TRUE_SQL = "coalesce(lower({x}) = 'true' OR {x} = '1', false)"
+
+
+def _f(i: int) -> str:
+    return f"(CASE WHEN len(f) >= {i} THEN f[{i}] END)"
+
+
+DECODE_USERS_SQL = f"""
+WITH l AS (
+    SELECT file_name, line_no, line, string_split(regexp_replace(line, '\\s+$', ''), ',') AS f
+    FROM user_lines WHERE line_no <> 0
+), v AS (
+    SELECT file_name, line_no, line, len(f) AS n,
+           {_UUID_SQL.format(x=_f(1))} AS user_id,
+           CASE WHEN len(f) >= 2 THEN {_TRUE_SQL.format(x=_f(2))} END AS is_active
+    FROM l
+)
+SELECT file_name, line_no, user_id, is_active,
+       CASE WHEN n < 2 THEN 'wrong number of columns'
+            WHEN is_active AND user_id IS NULL THEN 'failed to decode user_id' END AS error
+FROM v
+"""
+
+_TX_VALUES_SQL = f"""
+WITH l AS (
+    SELECT file_name, line_no, line, string_split(regexp_replace(line, '\\s+$', ''), ',') AS f
+    FROM transaction_lines WHERE line_no <> 0
+), v AS (
+    SELECT file_name, line_no, line, len(f) AS n,
+           CASE WHEN len(f) >= 6 THEN {_TRUE_SQL.format(x=_f(4))} END AS is_blocked,
+           {_UUID_SQL.format(x=_f(1))} AS transaction_id,
+           {_UUID_SQL.format(x=_f(3))} AS user_id,
+           {_INT_SQL.format(x=_f(5))} AS transaction_amount,
+           {_INT_SQL.format(x=_f(6))} AS transaction_category_id,
+           {_DATE_SQL.format(x=_f(2))} AS date
+    FROM l
+), e AS (
+    SELECT *, CASE WHEN n < 6 THEN 'wrong number of columns'
+                   WHEN is_blocked THEN NULL
+                   WHEN transaction_id IS NULL THEN 'failed to decode transaction_id'
+                   WHEN user_id IS NULL THEN 'failed to decode user_id'
+                   WHEN transaction_amount IS NULL THEN 'failed to decode transaction_amount'
+                   WHEN transaction_category_id IS NULL THEN 'failed to decode transaction_category_id'
+                   WHEN date IS NULL THEN 'failed to decode date' END AS error
+    FROM v
+)"""
+
+DECODE_TRANSACTIONS_SQL = _TX_VALUES_SQL + """
+SELECT file_name, line_no,
+       CASE WHEN NOT is_blocked AND error IS NULL THEN transaction_id END AS transaction_id,
+       CASE WHEN NOT is_blocked AND error IS NULL THEN date END AS date,
+       CASE WHEN NOT is_blocked AND error IS NULL THEN user_id END AS user_id,
+       is_blocked,
+       CASE WHEN NOT is_blocked AND error IS NULL THEN transaction_amount END AS transaction_amount,
+       CASE WHEN NOT is_blocked AND error IS NULL THEN transaction_category_id END AS transaction_category_id,
+       error
+FROM e
+"""
+
+QUALITY_VIOLATIONS_SQL = f"""
+WITH u AS ({DECODE_USERS_SQL}), t AS ({DECODE_TRANSACTIONS_SQL})
+SELECT 'users' AS source, u.file_name, u.line_no, l.line, u.error
+FROM u JOIN user_lines l USING (file_name, line_no) WHERE u.error IS NOT NULL
+UNION ALL
+SELECT 'transactions', t.file_name, t.line_no, l.line, t.error
+FROM t JOIN transaction_lines l USING (file_name, line_no) WHERE t.error IS NOT NULL
+"""
+
+ACTIVE_USERS_FROM_CSV_SQL = f"""
+WITH u AS ({DECODE_USERS_SQL})
+SELECT DISTINCT user_id FROM u WHERE error IS NULL AND is_active AND user_id IS NOT NULL
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH v AS ({QUALITY_VIOLATIONS_SQL}),
+first_user AS (SELECT * FROM v WHERE source = 'users' ORDER BY file_name, line_no LIMIT 1),
+first_tx AS (SELECT * FROM v WHERE source = 'transactions' ORDER BY file_name, line_no LIMIT 1)
+SELECT * FROM first_user
+UNION ALL
+SELECT * FROM first_tx
+WHERE NOT EXISTS (SELECT 1 FROM first_user)
+  AND EXISTS (SELECT 1 FROM ({ACTIVE_USERS_FROM_CSV_SQL}) a)
+"""
+
+CATEGORY_REPORT_SKIP_INVALID_SQL = f"""
+WITH t AS ({DECODE_TRANSACTIONS_SQL}), a AS ({ACTIVE_USERS_FROM_CSV_SQL})
+SELECT transaction_category_id, CAST(SUM(transaction_amount) AS BIGINT) AS sum_amount,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS num_users
+FROM t WHERE error IS NULL AND NOT is_blocked AND user_id IN (SELECT user_id FROM a)
+GROUP BY transaction_category_id
+ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
+"""
+
+CATEGORY_REPORT_SQL = f"""
+WITH g AS ({QUALITY_GATE_SQL}), r AS ({CATEGORY_REPORT_SKIP_INVALID_SQL})
+SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM g)
+ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
+"""
+
+CSV_NUMBERED_LINES_SQL = """
+SELECT file_name, line_no, line FROM user_lines
+UNION ALL
+SELECT file_name, line_no, line FROM transaction_lines
+"""
+
+CSV_SCAN_SQL = f"""
+WITH l AS (
+    SELECT 'users' AS source, file_name, line_no, string_split(regexp_replace(line, '\\s+$', ''), ',') AS f
+    FROM user_lines WHERE line_no <> 0
+    UNION ALL
+    SELECT 'transactions', file_name, line_no, string_split(regexp_replace(line, '\\s+$', ''), ',')
+    FROM transaction_lines WHERE line_no <> 0
+)
+SELECT source, file_name, line_no, CAST(len(f) AS INTEGER) AS n_fields,
+       {_f(1)} AS field_1, {_f(2)} AS field_2, {_f(3)} AS field_3,
+       {_f(4)} AS field_4, {_f(5)} AS field_5, {_f(6)} AS field_6
+FROM l
+"""
+
+USERS_FROM_CSV_SQL = f"""
+WITH u AS ({DECODE_USERS_SQL})
+SELECT file_name, line_no, user_id, is_active FROM u WHERE error IS NULL
+"""
+
+TRANSACTIONS_FROM_CSV_SQL = _TX_VALUES_SQL + """
+SELECT file_name, line_no, transaction_id, date, user_id, is_blocked, transaction_amount, transaction_category_id
+FROM e WHERE error IS NULL
+"""
+
+ROLLING_TRANSACTION_COUNT_FROM_CSV_SQL = f"""
+WITH loaded AS ({TRANSACTIONS_FROM_CSV_SQL}),
+base AS (
+    SELECT DISTINCT transaction_id, user_id, date FROM loaded
+    WHERE user_id IS NOT NULL AND date IS NOT NULL
+), daily AS (
+    SELECT user_id, date, COUNT(transaction_id) AS cnt_daily FROM base GROUP BY 1, 2
+)
+SELECT b.transaction_id, b.user_id, b.date,
+       CAST(COALESCE((SELECT SUM(d.cnt_daily) FROM daily d
+                      WHERE d.user_id = b.user_id AND d.date < b.date
+                        AND d.date >= b.date - INTERVAL 7 DAY), 0) AS BIGINT) AS total
+FROM base b
+ORDER BY b.user_id, b.date, b.transaction_id NULLS LAST
+"""
