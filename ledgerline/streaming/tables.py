@@ -1,0 +1,95 @@
+"""Month-partitioned tables kept current from arriving rows.
+
+Arriving rows are logged once (a row already logged is recognised by an
+anti-join against the log, restricted to the months in the batch), and every
+derived table is partitioned by calendar month. A batch recomputes only the
+month partitions its rows can change, from the log, and replaces exactly those
+partitions (dynamic partition overwrite). The content of a rewritten partition
+depends only on the log, so a retried batch produces the same table: nothing
+is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerline.streaming.files import batch_folder, ensure_folder, path_exists
+
+__all__ = ["ensure_folder", "path_exists"]
+
+MONTH = "month"
+
+
+def month_of(date: Column) -> Column:
+    return F.trunc(date, "MM")
+
+
+def month_filter(months: list) -> Column:
+    known = [m for m in months if m is not None]
+    cond = F.col(MONTH).isin(known) if known else F.lit(False)
+    return cond | F.col(MONTH).isNull() if None in months else cond
+
+
+def read_log(
+    spark: SparkSession, log_path: str, schema: T.StructType, before_batch: int | None = None, months: list | None = None
+) -> DataFrame:
+    """Rows logged so far, optionally only by batches before ``before_batch`` and in ``months``."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField(MONTH, T.DateType())])
+    df = spark.read.schema(full).parquet(log_path)
+    if before_batch is not None:
+        df = df.where(F.col("batch_id") < before_batch)
+    if months is not None:
+        df = df.where(month_filter(months))
+    return df.select(*schema.fieldNames())
+
+
+def months_in(df: DataFrame) -> list:
+    """Distinct months of ``df``'s dates (bounded by the calendar, not by the data)."""
+    return [r[0] for r in df.select(month_of(F.col("date"))).distinct().collect()]
+
+
+def log_new_rows(
+    spark: SparkSession, rows: DataFrame, log_path: str, key: list[str], batch_id: int
+) -> DataFrame:
+    """Append the distinct ``rows`` not logged by earlier batches, and return them.
+
+    Keys compare null-safely; the lookup reads only the log's partitions of
+    the batch's months.
+    """
+    distinct = rows.select(*key).distinct()
+    months = months_in(distinct)
+    seen = read_log(spark, log_path, T.StructType([rows.schema[c] for c in key]), before_batch=batch_id, months=months)
+    on = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(seen[c]) for c in key])
+    new = distinct.join(seen, on, "left_anti")
+    folder = batch_folder(log_path, batch_id)
+    new.withColumn(MONTH, month_of(F.col("date"))).repartition(MONTH).write.mode("overwrite").partitionBy(
+        MONTH
+    ).parquet(folder)
+    return spark.read.schema(T.StructType([*[rows.schema[c] for c in key], T.StructField(MONTH, T.DateType())])).parquet(
+        folder
+    ).select(*key)
+
+
+def replace_month_partitions(df: DataFrame, path: str) -> None:
+    """Replace the month partitions of ``path`` present in ``df``, leaving the others untouched."""
+    (
+        df.withColumn(MONTH, month_of(F.col("date")))
+        .repartition(MONTH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
+def read_month_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
