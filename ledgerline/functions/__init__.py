@@ -8,6 +8,8 @@ from ledgerline.functions.parse import (
     parse_int32,
     split_fields,
     strip_trailing_space,
+    uuid_from_hex,
+    uuid_hex,
 )
 
 __all__ = [
@@ -18,4 +20,6 @@ __all__ = [
     "parse_int32",
     "split_fields",
     "strip_trailing_space",
+    "uuid_from_hex",
+    "uuid_hex",
 ]

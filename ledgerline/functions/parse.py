@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 _UUID_HEX = r"^[0-9a-fA-F]{32}\z"
 _INT_TEXT = r"^\s*([+-]?[0-9]+)\s*\z"
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+
+
+# Characters removed from the end of a line: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+TRAILING_SPACE = " \t\n\x0b\x0c\r"
 
 
 def strip_trailing_space(line: Column) -> Column:
     """Remove trailing spaces, tabs, carriage returns and other white space."""
-    return F.regexp_replace(line, r"\s+\z", "")
+    return F.rtrim(line, F.lit(TRAILING_SPACE))
 
 
 def split_fields(line: Column) -> Column:
@@ -36,31 +41,34 @@ def flag_is_true(text: Column) -> Column:
     return F.coalesce((F.lower(text) == F.lit("true")) | (text == F.lit("1")), F.lit(False))
 
 
+def uuid_hex(text: Column) -> Column:
+    """The text left once every ``urn:`` and ``uuid:``, outer braces and all hyphens are removed."""
+    bare = F.replace(F.replace(text, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
+    return F.replace(F.btrim(bare, F.lit("{}")), F.lit("-"), F.lit(""))
+
+
+def uuid_from_hex(hex_text: Column) -> Column:
+    """Canonical lower-case 8-4-4-4-12 form when ``hex_text`` is exactly 32 hex digits, else NULL."""
+    low = F.lower(hex_text)
+    parts = [F.substring(low, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.when(hex_text.rlike(_UUID_HEX), F.concat_ws("-", *parts))
+
+
 def canonical_uuid(text: Column) -> Column:
     """Canonical lower-case 8-4-4-4-12 form of a UUID, or NULL if it is not one.
 
     Accepted forms drop every ``urn:`` and ``uuid:``, then outer braces, then all
     hyphens; exactly 32 hex digits of either case must remain and nothing else.
+    When the result feeds several expressions, compute ``uuid_hex`` in its own
+    projection first so that the text is cleaned once per row.
     """
-    bare = F.replace(F.replace(text, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    bare = F.regexp_replace(bare, r"^[{}]+|[{}]+\z", "")
-    bare = F.replace(bare, F.lit("-"), F.lit(""))
-    hex_digits = F.lower(bare)
-    canonical = F.concat_ws(
-        "-",
-        F.substring(hex_digits, 1, 8),
-        F.substring(hex_digits, 9, 4),
-        F.substring(hex_digits, 13, 4),
-        F.substring(hex_digits, 17, 4),
-        F.substring(hex_digits, 21, 12),
-    )
-    return F.when(bare.rlike(_UUID_HEX), canonical)
+    return uuid_from_hex(uuid_hex(text))
 
 
 def parse_int32(text: Column) -> Column:
     """A signed 32-bit decimal integer with optional surrounding white space, else NULL."""
     digits = F.regexp_extract(text, _INT_TEXT, 1)
-    return F.when(text.rlike(_INT_TEXT), digits.try_cast("int"))
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def parse_calendar_date(text: Column) -> Column:
@@ -68,5 +76,10 @@ def parse_calendar_date(text: Column) -> Column:
 
     The year has four digits and starts at 0001.
     """
-    year = F.regexp_extract(text, _DATE_TEXT, 1).try_cast("int")
-    return F.when(text.rlike(_DATE_TEXT) & (year >= 1), F.try_to_date(text, "yyyy-M-d"))
+    parts = F.split(text, "-", 3)
+    year = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    day = F.try_element_at(parts, F.lit(3)).try_cast("int")
+    shape_ok = text.rlike(_DATE_TEXT) & (year >= 1) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(F.when(shape_ok, year), F.when(shape_ok, month), F.lit(1))
+    return F.when(shape_ok & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    canonical_uuid,
     field_at,
     flag_is_true,
     parse_calendar_date,
     parse_int32,
     split_fields,
     strip_trailing_space,
+    uuid_from_hex,
+    uuid_hex,
 )
 
 WRONG_COLUMNS = "wrong number of columns"
@@ -33,11 +34,6 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 0)
 
 
-def _users_fields(lines: DataFrame) -> DataFrame:
-    fields = split_fields(strip_trailing_space(F.col("line")))
-    return lines.select("file_name", "line_no", "line", fields.alias("_f"))
-
-
 def decode_users(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Type users export lines: ``user_id,is_active`` by position.
 
@@ -45,18 +41,29 @@ def decode_users(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     carry a valid UUID (``failed to decode user_id``); inactive lines are not
     checked. ``user_id`` is canonical when field 1 is a UUID, else NULL.
     """
-    f = _users_fields(data_lines(lines))
-    n = F.size("_f")
-    is_active = F.when(n >= 2, flag_is_true(field_at(F.col("_f"), 2)))
-    user_id = canonical_uuid(field_at(F.col("_f"), 1))
-    error = F.when(n < 2, F.lit(WRONG_COLUMNS)).when(is_active & user_id.isNull(), F.lit(_failed("user_id")))
-    cols = [
-        F.col("file_name"),
-        F.col("line_no"),
-        user_id.alias("user_id"),
-        is_active.alias("is_active"),
-        error.alias("error"),
-    ]
+    fields = split_fields(strip_trailing_space(F.col("line")))
+    f = data_lines(lines).select("file_name", "line_no", "line", fields.alias("_f"))
+    # Each stage is its own projection so that a cleaned field is computed once per row.
+    f = f.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("_f").alias("_n"),
+        uuid_hex(field_at(F.col("_f"), 1)).alias("_hex"),
+        field_at(F.col("_f"), 2).alias("_flag"),
+    )
+    f = f.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_n",
+        uuid_from_hex(F.col("_hex")).alias("user_id"),
+        F.when(F.col("_n") >= 2, flag_is_true(F.col("_flag"))).alias("is_active"),
+    )
+    error = F.when(F.col("_n") < 2, F.lit(WRONG_COLUMNS)).when(
+        F.col("is_active") & F.col("user_id").isNull(), F.lit(_failed("user_id"))
+    )
+    cols = [F.col("file_name"), F.col("line_no"), F.col("user_id"), F.col("is_active"), error.alias("error")]
     if keep_line:
         cols.append(F.col("line"))
     return f.select(*cols)
@@ -66,35 +73,53 @@ def _transaction_values(lines: DataFrame) -> DataFrame:
     """Every field decoded on its own, plus the first broken rule."""
     fields = split_fields(strip_trailing_space(F.col("line")))
     f = lines.select("file_name", "line_no", "line", fields.alias("_f"))
-    n = F.size("_f")
     raw = {i: field_at(F.col("_f"), i) for i in range(1, 7)}
-    is_blocked = F.when(n >= 6, flag_is_true(raw[4]))
-    transaction_id = canonical_uuid(raw[1])
-    user_id = canonical_uuid(raw[3])
-    amount = parse_int32(raw[5])
-    category = parse_int32(raw[6])
-    date = parse_calendar_date(raw[2])
+    # Each stage is its own projection so that a cleaned field is computed once per row.
+    f = f.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("_f").alias("_n"),
+        uuid_hex(raw[1]).alias("_tid_hex"),
+        uuid_hex(raw[3]).alias("_uid_hex"),
+        raw[2].alias("_date_text"),
+        raw[4].alias("_flag"),
+        raw[5].alias("_amount_text"),
+        raw[6].alias("_category_text"),
+    )
+    v = f.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_n",
+        uuid_from_hex(F.col("_tid_hex")).alias("transaction_id"),
+        parse_calendar_date(F.col("_date_text")).alias("date"),
+        uuid_from_hex(F.col("_uid_hex")).alias("user_id"),
+        F.when(F.col("_n") >= 6, flag_is_true(F.col("_flag"))).alias("is_blocked"),
+        parse_int32(F.col("_amount_text")).alias("transaction_amount"),
+        parse_int32(F.col("_category_text")).alias("transaction_category_id"),
+    )
     # Rule order: column count; blocked lines stop here; then the fields in
     # the order id, user, amount, category and, last, date.
     error = (
-        F.when(n < 6, F.lit(WRONG_COLUMNS))
-        .when(is_blocked, F.lit(None).cast("string"))
-        .when(transaction_id.isNull(), F.lit(_failed("transaction_id")))
-        .when(user_id.isNull(), F.lit(_failed("user_id")))
-        .when(amount.isNull(), F.lit(_failed("transaction_amount")))
-        .when(category.isNull(), F.lit(_failed("transaction_category_id")))
-        .when(date.isNull(), F.lit(_failed("date")))
+        F.when(F.col("_n") < 6, F.lit(WRONG_COLUMNS))
+        .when(F.col("is_blocked"), F.lit(None).cast("string"))
+        .when(F.col("transaction_id").isNull(), F.lit(_failed("transaction_id")))
+        .when(F.col("user_id").isNull(), F.lit(_failed("user_id")))
+        .when(F.col("transaction_amount").isNull(), F.lit(_failed("transaction_amount")))
+        .when(F.col("transaction_category_id").isNull(), F.lit(_failed("transaction_category_id")))
+        .when(F.col("date").isNull(), F.lit(_failed("date")))
     )
-    return f.select(
+    return v.select(
         "file_name",
         "line_no",
         "line",
-        transaction_id.alias("transaction_id"),
-        date.alias("date"),
-        user_id.alias("user_id"),
-        is_blocked.alias("is_blocked"),
-        amount.alias("transaction_amount"),
-        category.alias("transaction_category_id"),
+        "transaction_id",
+        "date",
+        "user_id",
+        "is_blocked",
+        "transaction_amount",
+        "transaction_category_id",
         error.alias("error"),
     )
 
