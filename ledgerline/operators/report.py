@@ -93,7 +93,10 @@ def category_report(transactions: DataFrame, active: DataFrame, descending: bool
     often its user is listed.
     """
     totals = user_category_totals(transactions.where(~F.col("is_blocked")))
-    kept = totals.join(active.select("user_id"), "user_id", "left_semi")
+    # An inner join with the distinct active ids keeps the same rows as a semi
+    # join, and the optimizer does not push it below the aggregation (it would
+    # push a semi join down and shuffle raw rows by user).
+    kept = totals.join(active.select("user_id").distinct(), "user_id", "inner")
     return order_report(report_from_totals(kept), descending)
 
 

@@ -8,7 +8,9 @@ names are reported relative to the export folder they were read from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -146,10 +148,56 @@ def category_report_from_lines(
     Raises ``DataQualityError`` naming the file, line and rule of the first bad
     line (users before transactions). No active user gives an empty report,
     and the transactions are then not validated.
+
+    The users export is small and is checked first on its own. The
+    transactions export is read once: the report is computed into a staging
+    folder while an observed metric collects the smallest bad line, and the
+    staged report is published only when there is none.
     """
-    raise_on_violation(gate_lines(spark, user_lines, transaction_lines))
-    rows = report_from_decoded(quality.decode_users(user_lines), quality.decode_transactions(transaction_lines))
-    return _write_and_read_report(spark, rows, report_folder)
+    decoded_users = quality.decode_users(user_lines, keep_line=True)
+    first_user = quality.first_violation(quality.quarantine_rows(decoded_users, "users")).collect()
+    if first_user:
+        raise_on_violation(spark.createDataFrame(first_user, schemas.VIOLATIONS))
+    active = quality.active_user_ids(decoded_users)
+    if active.isEmpty():
+        return _write_and_read_report(spark, _empty_report(spark), report_folder)
+
+    gate = Observation("first_bad_transaction_line")
+    bad = F.when(F.col("error").isNotNull(), F.struct("file_name", "line_no", "line", "error"))
+    decoded = quality.decode_transactions(transaction_lines, keep_line=True).observe(
+        gate, F.min(bad).alias("first_bad")
+    )
+    staging = f"{report_folder.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    rows = report.category_report(decoded.where(F.col("error").isNull()), active)
+    write_single_csv(rows, staging, _report_order())
+    first_bad = gate.get["first_bad"]
+    if first_bad is not None:
+        _remove_own_folder(spark, staging)
+        raise DataQualityError(
+            "transactions", first_bad["file_name"], first_bad["line_no"], first_bad["line"], first_bad["error"]
+        )
+    _rename(spark, staging, report_folder)
+    written = spark.read.schema(schemas.CATEGORY_REPORT).option("header", "true").csv(report_folder)
+    return written.orderBy(*_report_order())
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created in the same run."""
+    p, fs = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    src, fs = _hadoop_fs(spark, source)
+    dst, _ = _hadoop_fs(spark, target)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish the report to {target}")
 
 
 def category_report(

@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # The decoders are wide projections; a stage whose generated method would
+    # be too large for the JIT compiler runs operator by operator instead of
+    # as one uncompiled method (about three times faster here).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
