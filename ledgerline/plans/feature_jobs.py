@@ -87,7 +87,7 @@ def sort_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("position", "transaction_id", "user_id", "date", "total").orderBy("position")
 
 
-# Reference SQL (DuckDB): the daily counts feed a correlated look-back, joined
+# Check SQL (DuckDB): the daily counts feed a correlated look-back, joined
 # back to the distinct transaction keys.
 ROLLING_TRANSACTION_COUNT_SQL = """
 WITH base AS (

@@ -74,7 +74,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ORDER = "actual_from_dt ASC NULLS LAST, actual_to_dt ASC NULLS LAST, client_id ASC NULLS LAST, " \
     "product_id ASC NULLS LAST, interest_rate ASC NULLS LAST"
 
-# Reference SQL (DuckDB) for the compaction: gaps-and-islands with a running
+# Check SQL (DuckDB) for the compaction: gaps-and-islands with a running
 # count of attribute changes per agreement.
 COMPACT_HISTORY_SQL = f"""
 WITH v AS (SELECT DISTINCT agrmnt_id, actual_from_dt, actual_to_dt, client_id, product_id, interest_rate

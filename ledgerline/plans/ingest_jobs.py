@@ -266,7 +266,7 @@ def rolling_transaction_count_from_csv(
     return features.order_features(rows)
 
 
-# Reference SQL (DuckDB, RE2 patterns) for the decoding rules, written
+# Check SQL (DuckDB, RE2 patterns) for the decoding rules, written
 # independently of the column expressions above.
 _UUID_SQL = """CASE WHEN regexp_full_match(replace(regexp_replace(replace(replace({x}, 'urn:', ''), 'uuid:', ''),
         '^[{{}}]+|[{{}}]+$', '', 'g'), '-', ''), '[0-9a-fA-F]{{32}}')

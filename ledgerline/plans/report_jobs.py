@@ -112,7 +112,7 @@ def append_report(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     return spark.table(table)
 
 
-# Reference SQL (DuckDB) for the typed report, written independently of the
+# Check SQL (DuckDB) for the typed report, written independently of the
 # DataFrame plan: an EXISTS semi join, so repeated users rows never multiply.
 CATEGORY_REPORT_TYPED_SQL = """
 SELECT t.transaction_category_id,
@@ -125,7 +125,7 @@ GROUP BY t.transaction_category_id
 ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
 """
 
-# Reference SQL for the inner-join form of the report.
+# Check SQL for the inner-join form of the report.
 CATEGORY_REPORT_SQL_SQL = """
 SELECT t.transaction_category_id,
        CAST(SUM(t.transaction_amount) AS BIGINT) AS sum_amount,

@@ -1,4 +1,4 @@
-"""Jobs over the given tables agree with their reference SQL run in DuckDB."""
+"""Jobs over the given tables agree with their check SQL run in DuckDB."""
 
 import decimal
 import os
@@ -70,7 +70,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("job, sql, ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck, job, sql, ordered):
+def test_job_matches_check_sql(spark, duck, job, sql, ordered):
     for folder, con in duck.items():
         df = job(spark, folder)
         got = [tuple(_norm(v) for v in r) for r in df.collect()]
@@ -83,7 +83,7 @@ def test_job_matches_reference_sql(spark, duck, job, sql, ordered):
             assert Counter(got) == Counter(want), folder
 
 
-def test_saved_jobs_match_reference_sql(spark, duck):
+def test_saved_jobs_match_check_sql(spark, duck):
     for folder, con in duck.items():
         rows = feature_jobs.rolling_transaction_count(spark, folder, feature_table=None)
         assert [tuple(r) for r in rows.collect()] == con.execute(feature_jobs.ROLLING_TRANSACTION_COUNT_SQL).fetchall()
