@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from ledgerline import schemas
 from ledgerline.operators import features
 from ledgerline.streaming.files import run_until_caught_up
+from ledgerline.streaming.files import ensure_folder
 from ledgerline.streaming.tables import (
-    ensure_folder,
     log_new_rows,
     months_in,
     read_log,

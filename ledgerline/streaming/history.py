@@ -83,7 +83,3 @@ def compact_history_stream(
 
     ensure_folder(spark, source)
     return run_until_caught_up(history_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
-
-
-def compacted_schema() -> T.StructType:
-    return schemas.AGREEMENT_HISTORY

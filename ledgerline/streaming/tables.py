@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.streaming.files import batch_folder, ensure_folder, path_exists
-
-__all__ = ["ensure_folder", "path_exists"]
+from ledgerline.streaming.files import batch_folder, path_exists
 
 MONTH = "month"
 

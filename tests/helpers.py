@@ -1,7 +1,6 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from ledgerline import schemas
 
@@ -64,4 +63,3 @@ def col_names(df):
     return [f.name for f in df.schema.fields]
 
 
-__all__ = ["F"]
