@@ -69,8 +69,8 @@ def decode_users(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return f.select(*cols)
 
 
-def _transaction_values(lines: DataFrame) -> DataFrame:
-    """Every field decoded on its own, plus the first broken rule."""
+def transaction_values(lines: DataFrame) -> DataFrame:
+    """Every field of transactions lines decoded on its own, plus the first broken rule."""
     fields = split_fields(strip_trailing_space(F.col("line")))
     f = lines.select("file_name", "line_no", "line", fields.alias("_f"))
     raw = {i: field_at(F.col("_f"), i) for i in range(1, 7)}
@@ -134,7 +134,7 @@ def decode_transactions(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     by position; extra fields are ignored. Blocked lines are never validated.
     Typed fields are filled only on non-blocked lines without error.
     """
-    v = _transaction_values(data_lines(lines))
+    v = transaction_values(data_lines(lines))
     good = ~F.coalesce(F.col("is_blocked"), F.lit(True)) & F.col("error").isNull()
     cols = [F.col("file_name"), F.col("line_no")]
     for name in _TYPED[:2]:
@@ -156,7 +156,7 @@ def load_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     holding its value where it decodes by the same rules, else NULL.
     Returns ``(typed, quarantine)``.
     """
-    v = _transaction_values(data_lines(lines))
+    v = transaction_values(data_lines(lines))
     typed = v.where(F.col("error").isNull()).select(
         "file_name",
         "line_no",

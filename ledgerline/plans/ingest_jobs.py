@@ -18,6 +18,7 @@ from ledgerline.errors import DataQualityError
 from ledgerline.functions import field_at, split_fields, strip_trailing_space
 from ledgerline.operators import features, quality, report
 from ledgerline.plans.common import save_if_absent_then_read
+from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import write_single_csv
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.text_lines import number_lines, raw_lines, text_reader
@@ -213,19 +214,47 @@ def category_report_skip_invalid(
     spark: SparkSession,
     users_root: str,
     transactions_root: str,
-        report_folder: str,
+    report_folder: str,
     quarantine_path: str,
+    typed_path: str | None = None,
 ) -> DataFrame:
     """The category report from the exports, setting bad lines aside instead of failing.
 
     Bad lines of both exports are written to ``quarantine_path`` (Parquet) with
-    their source, file, line number, text and rule.
+    their source, file, line number, text and rule. The transactions export is
+    decoded once: every line is written to ``typed_path`` split into good and
+    bad lines, the report reads the few columns it needs from the good part,
+    and the quarantine reads the bad part. Without ``typed_path`` the split
+    table goes to a scratch folder under the checkpoint root and is removed
+    afterwards.
     """
+    own_scratch = typed_path is None
+    typed_path = typed_path or scratch_path(spark, "decoded-lines")
     user_lines = export_lines(spark, users_root)
-    transaction_lines = export_lines(spark, transactions_root)
-    quality.quality_violations(user_lines, transaction_lines).write.mode("errorifexists").parquet(quarantine_path)
-    rows = report_from_decoded(quality.decode_users(user_lines), quality.decode_transactions(transaction_lines))
-    return _write_and_read_report(spark, rows, report_folder)
+    decoded_users = quality.decode_users(user_lines, keep_line=True)
+    values = quality.transaction_values(quality.data_lines(export_lines(spark, transactions_root)))
+    bad = F.col("error").isNotNull()
+    (
+        values.select(
+            *[c for c in values.columns if c != "line"],
+            F.when(bad, F.col("line")).alias("line"),
+            F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("status"),
+        )
+        .write.mode("errorifexists")
+        .partitionBy("status")
+        .parquet(typed_path)
+    )
+    split = spark.read.parquet(typed_path)
+    tx_bad = quality.quarantine_rows(split.where(F.col("status") == "bad"), "transactions")
+    quality.quarantine_rows(decoded_users, "users").unionByName(tx_bad).write.mode("errorifexists").parquet(
+        quarantine_path
+    )
+    good = split.where(F.col("status") == "good")
+    rows = report.category_report(good, quality.active_user_ids(decoded_users))
+    result = _write_and_read_report(spark, rows, report_folder)
+    if own_scratch:
+        _remove_own_folder(spark, typed_path)
+    return result
 
 
 # -- loading the exports into typed tables -------------------------------------
