@@ -203,3 +203,19 @@ def active_user_ids(decoded_users: DataFrame) -> DataFrame:
         .select("user_id")
         .distinct()
     )
+
+
+def violation_counts(violations: DataFrame) -> DataFrame:
+    """Per source and rule: how many lines break it and in how many files, for alerting."""
+    return violations.groupBy("source", "error").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("file_name").alias("n_files"),
+        F.min(F.struct("file_name", "line_no")).alias("_first"),
+    ).select(
+        "source",
+        "error",
+        F.col("n_lines").cast("bigint").alias("n_lines"),
+        F.col("n_files").cast("bigint").alias("n_files"),
+        F.col("_first.file_name").alias("first_file_name"),
+        F.col("_first.line_no").alias("first_line_no"),
+    )

@@ -84,6 +84,11 @@ def quality_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and broken rule: lines, files and the first offending line."""
+    return quality.violation_counts(quality_violations(spark, tables_dir))
+
+
 def active_users_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical ids of users the exports list as active at least once."""
     return quality.active_user_ids(quality.decode_users(read_table(spark, tables_dir, "user_lines")))
@@ -379,6 +384,13 @@ SELECT 'transactions', t.file_name, t.line_no, l.line, t.error
 FROM t JOIN transaction_lines l USING (file_name, line_no) WHERE t.error IS NOT NULL
 """
 
+VIOLATION_COUNTS_SQL = f"""
+WITH v AS ({QUALITY_VIOLATIONS_SQL})
+SELECT source, error, CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(COUNT(DISTINCT file_name) AS BIGINT) AS n_files,
+       arg_min(file_name, (file_name, line_no)) AS first_file_name, arg_min(line_no, (file_name, line_no)) AS first_line_no
+FROM v GROUP BY source, error
+"""
+
 ACTIVE_USERS_FROM_CSV_SQL = f"""
 WITH u AS ({DECODE_USERS_SQL})
 SELECT DISTINCT user_id FROM u WHERE error IS NULL AND is_active AND user_id IS NOT NULL

@@ -40,6 +40,7 @@ CASES = [
     (ingest_jobs.decode_transactions, ingest_jobs.DECODE_TRANSACTIONS_SQL, False),
     (ingest_jobs.quality_violations, ingest_jobs.QUALITY_VIOLATIONS_SQL, False),
     (ingest_jobs.quality_gate, ingest_jobs.QUALITY_GATE_SQL, False),
+    (ingest_jobs.violation_counts, ingest_jobs.VIOLATION_COUNTS_SQL, False),
     (ingest_jobs.active_users_from_csv, ingest_jobs.ACTIVE_USERS_FROM_CSV_SQL, False),
 ]
 
