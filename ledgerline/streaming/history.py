@@ -1,85 +1,98 @@
 """Incremental compaction of the agreement history.
 
-Version rows arrive in any order. Each batch logs its rows, recomputes the
-compaction of the agreements it touches from everything logged for them, and
-writes a new version of the compacted table: the previous version's rows of
-untouched agreements plus the recomputed ones, with ``sk`` renumbered 1..N.
-Versions are folders named by batch id, so a retried batch rewrites its own
-version from the same inputs.
+Version rows arrive in any order. The table of compacted runs is split into
+buckets by a hash of the agreement key. Each batch logs its rows (partitioned
+by bucket), recomputes the runs of every bucket it touches from the whole log
+of those buckets, and replaces exactly those bucket partitions. A bucket's
+content depends only on the log, so a retried batch writes the same rows, and
+untouched agreements keep theirs. ``sk`` is a dense 1..N number over the whole
+table that every insert shifts, so it is assigned when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators import history
 from ledgerline.operators.ordinal import dense_ordinal
-from ledgerline.streaming.files import batch_folder, run_until_caught_up
-from ledgerline.streaming.files import ensure_folder, path_exists
+from ledgerline.streaming.files import batch_folder, ensure_folder, path_exists, run_until_caught_up
+
+BUCKET = "bucket"
+RUNS = T.StructType([schemas.AGREEMENT_HISTORY[c] for c in history.VALUE_COLUMNS])
+
+
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    ensure_folder(spark, source)
     reader = spark.readStream.schema(schemas.AGREEMENT_HISTORY).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_compacted(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
-    """The latest complete version of the compacted table (before ``before_batch`` if given)."""
-    versions = [v for v in _versions(spark, path) if before_batch is None or v < before_batch]
-    if not versions:
-        return spark.createDataFrame([], schemas.AGREEMENT_HISTORY)
-    return spark.read.schema(schemas.AGREEMENT_HISTORY).parquet(batch_folder(path, versions[-1]))
-
-
-def _read_history_log(spark: SparkSession, log_path: str, up_to_batch: int) -> DataFrame:
-    full = T.StructType([*schemas.AGREEMENT_HISTORY.fields, T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(full).parquet(log_path).where(F.col("batch_id") <= up_to_batch)
+def _read_log(spark: SparkSession, log_path: str, up_to_batch: int, buckets: list[int]) -> DataFrame:
+    full = T.StructType(
+        [
+            *schemas.AGREEMENT_HISTORY.fields,
+            T.StructField("batch_id", T.LongType()),
+            T.StructField(BUCKET, T.IntegerType()),
+        ]
+    )
+    df = spark.read.schema(full).parquet(log_path)
+    df = df.where((F.col("batch_id") <= up_to_batch) & F.col(BUCKET).isin(buckets))
     return df.select(*schemas.AGREEMENT_HISTORY.fieldNames())
 
 
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted runs stored so far, without ``sk``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], RUNS)
+    return spark.read.schema(RUNS).parquet(path)
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted table with ``sk`` numbered 1..N in agreement, start, end and attribute order."""
+    runs = read_runs(spark, path)
+    return dense_ordinal(runs, history.output_order(), name="sk").select(*schemas.AGREEMENT_HISTORY.fieldNames())
+
+
 def compact_history_stream(
     spark: SparkSession,
     source: str,
     log_path: str,
     compacted_path: str,
     checkpoint: str,
+    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the compacted history at ``compacted_path`` current as version rows arrive under ``source``."""
-    key = history.KEY
+    """Keep the compacted runs at ``compacted_path`` current as version rows arrive under ``source``.
+
+    ``buckets`` sets how finely the table is split: a batch rewrites only the
+    buckets of the agreements it touches, so more buckets mean smaller
+    rewrites and more files.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
-        logged = _read_history_log(spark, log_path, batch_id)
-        touched = batch.select(F.col(key).alias("_touched")).distinct()
-        mine = logged.join(touched, logged[key].eqNullSafe(touched["_touched"]), "left_semi")
-        previous = read_compacted(spark, compacted_path, before_batch=batch_id)
-        kept = previous.join(touched, previous[key].eqNullSafe(touched["_touched"]), "left_anti")
-        current = kept.select(*history.VALUE_COLUMNS).unionByName(history.merge_runs(mine))
-        numbered = dense_ordinal(current, history.output_order(), name="sk").select(
-            *schemas.AGREEMENT_HISTORY.fieldNames()
+        tagged = batch.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
+        tagged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(log_path, batch_id))
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        runs = history.merge_runs(_read_log(spark, log_path, batch_id, touched))
+        (
+            runs.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(compacted_path)
         )
-        numbered.write.mode("overwrite").parquet(batch_folder(compacted_path, batch_id))
 
-    ensure_folder(spark, source)
     return run_until_caught_up(history_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
