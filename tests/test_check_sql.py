@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerline.plans import feature_jobs, history_jobs, ingest_jobs, report_jobs
+from ledgerline.plans import feature_jobs, history_jobs, ingest_jobs, report_jobs, table_jobs
 
 TABLES = ["users", "transactions", "dim_dep_agreement", "user_lines", "transaction_lines"]
 
@@ -41,6 +41,7 @@ CASES = [
     (ingest_jobs.quality_violations, ingest_jobs.QUALITY_VIOLATIONS_SQL, False),
     (ingest_jobs.quality_gate, ingest_jobs.QUALITY_GATE_SQL, False),
     (ingest_jobs.violation_counts, ingest_jobs.VIOLATION_COUNTS_SQL, False),
+    (table_jobs.table_scan, table_jobs.TABLE_SCAN_SQL, False),
     (ingest_jobs.active_users_from_csv, ingest_jobs.ACTIVE_USERS_FROM_CSV_SQL, False),
 ]
 
