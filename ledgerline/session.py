@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # be too large for the JIT compiler runs operator by operator instead of
     # as one uncompiled method (about three times faster here).
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Dense numbering checkpoints sorted tables; remove those files once the
+    # numbered result is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
