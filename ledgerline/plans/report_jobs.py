@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import report
 from ledgerline.operators.diff import keyed_diff
+from ledgerline.operators.ordinal import dense_ordinal
 from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import append_by_position, read_back_lines, write_single_csv
 from ledgerline.sources.tables import read_table
@@ -73,15 +74,12 @@ def distinct_users_by_category(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sort_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed report in ascending amount order, with each row's position.
-
-    The report has one row per category, so numbering it in one task is cheap.
-    """
+    """The typed report in ascending amount order, with each row's position 1..N."""
     users, txs = _inputs(spark, tables_dir)
     rows = report.category_report(txs, report.active_users(users), descending=False)
     order = [F.col("sum_amount").asc_nulls_last(), F.col("transaction_category_id").asc_nulls_last()]
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.select(position.alias("position"), *REPORT_COLUMNS).orderBy("position")
+    numbered = dense_ordinal(rows, order, name="position")
+    return numbered.select("position", *REPORT_COLUMNS).orderBy("position")
 
 
 def report_forms_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
