@@ -59,7 +59,3 @@ def no_python_udf(df) -> bool:
     return "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def col_names(df):
-    return [f.name for f in df.schema.fields]
-
-
