@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import utf8, with_columns
+from ledgerline.llm.storage import saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -105,3 +106,13 @@ def judged(measures: DataFrame, hosts: DataFrame) -> DataFrame:
     joined = measures.drop("host_rejected", "kept").join(verdicts, F.col("source").eqNullSafe(F.col("_host")), "left")
     rejected = F.coalesce("_rejected", F.lit(False))
     return joined.withColumns({"host_rejected": rejected, "kept": ~F.col("base_failed") & ~rejected}).drop("_host", "_rejected")
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that neither break a rule themselves nor come from a rejected host.
+
+    The documents are measured twice, once to judge the hosts and once on the way through, so that their
+    texts need not be moved or stored.
+    """
+    hosts = saved(host_verdicts(measured(docs.select("source", "text"), keep_text=False)), "hosts")
+    return judged(measured(docs), hosts).filter("kept").select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, html_text, mixing, near_dedup, packing, quality, sharding, token_counts, toxicity
+from ledgerline.llm import fingerprints, html_text, mixing, near_dedup, packing, quality, repeats, sharding, token_counts, toxicity
 from ledgerline.llm.storage import read_table, saved
 
 SHARDS = 16
@@ -81,3 +81,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the group of near duplicates that it belongs to, and whether it is the one to keep."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def without_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how much of it is repeated elsewhere, and a checksum of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.deduplicated(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
