@@ -53,10 +53,18 @@ def lookback_sum(daily: DataFrame, days: int = 7) -> DataFrame:
 
 
 def daily_join_back(rows: DataFrame, daily: DataFrame, value: str = "cnt_daily") -> DataFrame:
-    """Attach the user-day value to each row by an equi-join on ``(user_id, date)``."""
-    return rows.join(daily.select("user_id", "date", value), ["user_id", "date"], "inner").select(
-        *FEATURE_KEY, value
-    )
+    """Attach the user-day value to each row by an equi-join on user and day."""
+    return _join_by_day(rows, daily.select("user_id", "date", value), "inner").select(*FEATURE_KEY, value)
+
+
+def _join_by_day(rows: DataFrame, daily: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined to the other columns of ``daily``, which has one row per user and day.
+
+    The day is matched by its number. ``daily`` is mostly grouped by user and date already, and joining on
+    these columns would reuse that layout, in which Spark can't split the partition of a hot user-day.
+    """
+    days = daily.withColumnRenamed("user_id", "_user").withColumn("_day", F.unix_date("date")).drop("date")
+    return rows.join(days, (F.col("user_id") == F.col("_user")) & (F.unix_date("date") == F.col("_day")), how)
 
 
 def order_features(features: DataFrame) -> DataFrame:
@@ -136,7 +144,7 @@ def lookback_distinct_count(transactions: DataFrame, days: int = 7) -> DataFrame
     corrected = totals.join(overlap, ["user_id", "date"], "left").select(
         "user_id", "date", (F.col("total") - F.coalesce(F.col("_pairs"), F.lit(0))).cast("bigint").alias("total")
     )
-    features = rows.join(corrected, ["user_id", "date"], "left").select(
+    features = _join_by_day(rows, corrected, "left").select(
         *FEATURE_KEY, F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")
     )
     return order_features(features)

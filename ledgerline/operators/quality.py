@@ -29,12 +29,12 @@ def _failed(column: str) -> str:
     return f"failed to decode {column}"
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Drop the header, line 0 of every file."""
-    return lines.where(F.col("line_no") != 0)
+def data_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:
+    """The lines that hold records: all but line 0 of every file, or all lines of files without a header."""
+    return lines.where(F.col("line_no") != 0) if skip_header else lines
 
 
-def decode_users(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def decode_users(lines: DataFrame, keep_line: bool = False, skip_header: bool = True) -> DataFrame:
     """Type users export lines: ``user_id,is_active`` by position.
 
     Fewer than two fields is ``wrong number of columns``. Only active lines must
@@ -42,7 +42,7 @@ def decode_users(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     checked. ``user_id`` is canonical when field 1 is a UUID, else NULL.
     """
     fields = split_fields(strip_trailing_space(F.col("line")))
-    f = data_lines(lines).select("file_name", "line_no", "line", fields.alias("_f"))
+    f = data_lines(lines, skip_header).select("file_name", "line_no", "line", fields.alias("_f"))
     # Each stage is its own projection so that a cleaned field is computed once per row.
     f = f.select(
         "file_name",

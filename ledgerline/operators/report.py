@@ -34,7 +34,9 @@ def unblocked_transactions(transactions: DataFrame) -> DataFrame:
 
 def semi_join_active(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Transactions whose user is active; a user listed several times never multiplies a row."""
-    return transactions.join(active_users(users), "user_id", "left_semi").select(*transactions.columns)
+    # Repeated ids do no harm here, and without a step that removes them Spark can split a hot user's partition.
+    active = users.where("is_active").select("user_id")
+    return transactions.join(active, "user_id", "left_semi").select(*transactions.columns)
 
 
 def inner_join_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -116,12 +118,16 @@ def category_report_inner_join(transactions: DataFrame, users: DataFrame, descen
 def approx_category_report(transactions: DataFrame, active: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """The semi-join report with a HyperLogLog++ estimate of distinct users per category.
 
-    Sketches merge map-side, so users are never shuffled per category; the
-    exact sums are kept. ``relative_sd`` is the sketch's target relative error.
+    Transactions are first summed per category and user, so a hot user is a few rows when the active
+    users are joined. ``relative_sd`` is the sketch's target relative error.
     """
-    kept = transactions.where(~F.col("is_blocked")).join(active.select("user_id"), "user_id", "left_semi")
-    report = kept.groupBy(CATEGORY).agg(
-        F.sum(F.col("transaction_amount").cast("bigint")).alias("sum_amount"),
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("num_users_approx"),
+    totals = user_category_totals(transactions.where(~F.col("is_blocked")))
+    report = (
+        totals.join(active.select("user_id").distinct(), "user_id")
+        .groupBy(CATEGORY)
+        .agg(
+            F.sum("_amount").cast("bigint").alias("sum_amount"),
+            F.approx_count_distinct("user_id", relative_sd).cast("double").alias("num_users_approx"),
+        )
     )
     return order_report(report)

@@ -26,7 +26,8 @@ def compact_history(spark: SparkSession, tables_dir: str, table: str | None = CO
 
 def create_table_if_absent(spark: SparkSession, tables_dir: str, table: str = COMPACTED_TABLE) -> DataFrame:
     """Save the compacted history as ``table`` unless it exists, and return the table's content."""
-    save_table_if_absent(history.compact_history(_history(spark, tables_dir)), table)
+    if not spark.catalog.tableExists(table):
+        save_table_if_absent(history.compact_history(_history(spark, tables_dir)), table)
     return spark.table(table)
 
 
@@ -142,7 +143,7 @@ p AS (
 )
 SELECT agrmnt_id, earlier_sk, e_from AS earlier_from_dt, e_to AS earlier_to_dt, later_sk,
        l_from AS later_from_dt, l_to AS later_to_dt, {_PAIR_RULES}
-FROM p WHERE rn < n AND (l_from IS NULL OR e_to IS NULL OR l_from <> e_to + 1)
+FROM p WHERE rn < n AND (e_from IS NULL OR e_to IS NULL OR l_from IS NULL OR l_to IS NULL OR l_from <> e_to + 1)
 """
 
 COMPACTED_HISTORY_CHECK_SQL = f"""
@@ -153,7 +154,7 @@ p AS (
     FROM c WINDOW w AS (PARTITION BY agrmnt_id ORDER BY sk)
 )
 SELECT agrmnt_id, earlier_sk, later_sk, e_to AS earlier_to_dt, l_from AS later_from_dt, {_PAIR_RULES}
-FROM p WHERE later_sk IS NOT NULL AND (l_from IS NULL OR e_to IS NULL OR l_from <> e_to + 1)
+FROM p WHERE later_sk IS NOT NULL AND (e_from IS NULL OR e_to IS NULL OR l_from IS NULL OR l_to IS NULL OR l_from <> e_to + 1)
 """
 
 RUN_BOUNDARY_SPLIT_SQL = f"""

@@ -8,9 +8,7 @@ names are reported relative to the export folder they were read from.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -146,8 +144,24 @@ def report_from_decoded(decoded_users: DataFrame, decoded_transactions: DataFram
     return report.category_report(good, active)
 
 
+def split_by_status(spark: SparkSession, transaction_lines: DataFrame, path: str, skip_header: bool = True) -> DataFrame:
+    """The transactions lines decoded once, written to ``path`` by ``status`` (good or bad) and read back.
+
+    The text of a line is kept for bad lines only.
+    """
+    values = quality.transaction_values(quality.data_lines(transaction_lines, skip_header))
+    bad = F.col("error").isNotNull()
+    decoded = values.select(
+        *[c for c in values.columns if c != "line"],
+        F.when(bad, F.col("line")).alias("line"),
+        F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("status"),
+    )
+    decoded.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return spark.read.schema(decoded.schema).parquet(path)
+
+
 def category_report_from_lines(
-    spark: SparkSession, user_lines: DataFrame, transaction_lines: DataFrame, report_folder: str
+    spark: SparkSession, user_lines: DataFrame, transaction_lines: DataFrame, report_folder: str, skip_header: bool = True
 ) -> DataFrame:
     """Validate every line, then write and return the category report.
 
@@ -155,12 +169,11 @@ def category_report_from_lines(
     line (users before transactions). No active user gives an empty report,
     and the transactions are then not validated.
 
-    The users export is small and is checked first on its own. The
-    transactions export is read once: the report is computed into a staging
-    folder while an observed metric collects the smallest bad line, and the
-    staged report is published only when there is none.
+    The users export is small and is checked first on its own. The decoded
+    transactions are written once to a scratch folder: the first bad line comes
+    from the bad part, and the report, if there is none, from the good part.
     """
-    decoded_users = quality.decode_users(user_lines, keep_line=True)
+    decoded_users = quality.decode_users(user_lines, keep_line=True, skip_header=skip_header)
     first_user = quality.first_violation(quality.quarantine_rows(decoded_users, "users")).collect()
     if first_user:
         raise_on_violation(spark.createDataFrame(first_user, schemas.VIOLATIONS))
@@ -168,23 +181,15 @@ def category_report_from_lines(
     if active.isEmpty():
         return _write_and_read_report(spark, _empty_report(spark), report_folder)
 
-    gate = Observation("first_bad_transaction_line")
-    bad = F.when(F.col("error").isNotNull(), F.struct("file_name", "line_no", "line", "error"))
-    decoded = quality.decode_transactions(transaction_lines, keep_line=True).observe(
-        gate, F.min(bad).alias("first_bad")
-    )
-    staging = f"{report_folder.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    rows = report.category_report(decoded.where(F.col("error").isNull()), active)
-    write_single_csv(rows, staging, _report_order())
-    first_bad = gate.get["first_bad"]
-    if first_bad is not None:
-        _remove_own_folder(spark, staging)
-        raise DataQualityError(
-            "transactions", first_bad["file_name"], first_bad["line_no"], first_bad["line"], first_bad["error"]
-        )
-    _rename(spark, staging, report_folder)
-    written = spark.read.schema(schemas.CATEGORY_REPORT).option("header", "true").csv(report_folder)
-    return written.orderBy(*_report_order())
+    scratch = scratch_path(spark, "decoded-lines")
+    try:
+        split = split_by_status(spark, transaction_lines, scratch, skip_header)
+        bad = quality.quarantine_rows(split.where(F.col("status") == "bad"), "transactions")
+        raise_on_violation(quality.first_violation(bad))
+        rows = report.category_report(split.where(F.col("status") == "good"), active)
+        return _write_and_read_report(spark, rows, report_folder)
+    finally:
+        _remove_own_folder(spark, scratch)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -194,24 +199,20 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created in the same run."""
+    """Delete a scratch folder this job created in the same run."""
     p, fs = _hadoop_fs(spark, path)
     fs.delete(p, True)
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    src, fs = _hadoop_fs(spark, source)
-    dst, _ = _hadoop_fs(spark, target)
-    if fs.exists(dst) or not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish the report to {target}")
-
-
 def category_report(
-    spark: SparkSession, users_root: str, transactions_root: str, report_folder: str
+    spark: SparkSession, users_root: str, transactions_root: str, report_folder: str, skip_header: bool = True
 ) -> DataFrame:
-    """The category report from the CSV export folders, failing on the first bad line."""
+    """The category report from the CSV export folders, failing on the first bad line.
+
+    With ``skip_header=False`` the files have no header, and their first lines are records.
+    """
     return category_report_from_lines(
-        spark, export_lines(spark, users_root), export_lines(spark, transactions_root), report_folder
+        spark, export_lines(spark, users_root), export_lines(spark, transactions_root), report_folder, skip_header
     )
 
 
@@ -222,6 +223,7 @@ def category_report_skip_invalid(
     report_folder: str,
     quarantine_path: str,
     typed_path: str | None = None,
+    skip_header: bool = True,
 ) -> DataFrame:
     """The category report from the exports, setting bad lines aside instead of failing.
 
@@ -236,20 +238,8 @@ def category_report_skip_invalid(
     own_scratch = typed_path is None
     typed_path = typed_path or scratch_path(spark, "decoded-lines")
     user_lines = export_lines(spark, users_root)
-    decoded_users = quality.decode_users(user_lines, keep_line=True)
-    values = quality.transaction_values(quality.data_lines(export_lines(spark, transactions_root)))
-    bad = F.col("error").isNotNull()
-    (
-        values.select(
-            *[c for c in values.columns if c != "line"],
-            F.when(bad, F.col("line")).alias("line"),
-            F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("status"),
-        )
-        .write.mode("errorifexists")
-        .partitionBy("status")
-        .parquet(typed_path)
-    )
-    split = spark.read.parquet(typed_path)
+    decoded_users = quality.decode_users(user_lines, keep_line=True, skip_header=skip_header)
+    split = split_by_status(spark, export_lines(spark, transactions_root), typed_path, skip_header)
     tx_bad = quality.quarantine_rows(split.where(F.col("status") == "bad"), "transactions")
     quality.quarantine_rows(decoded_users, "users").unionByName(tx_bad).write.mode("errorifexists").parquet(
         quarantine_path
@@ -284,7 +274,7 @@ def transactions_from_csv(
 def rolling_transaction_count_from_csv(
     spark: SparkSession,
     transactions_root: str,
-        table_path: str,
+    table_path: str,
     quarantine_path: str,
     checkpoint: str,
     feature_table: str | None = None,

@@ -123,19 +123,6 @@ GROUP BY t.transaction_category_id
 ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
 """
 
-# Check SQL for the inner-join form of the report.
-CATEGORY_REPORT_SQL_SQL = """
-SELECT t.transaction_category_id,
-       CAST(SUM(t.transaction_amount) AS BIGINT) AS sum_amount,
-       CAST(COUNT(DISTINCT t.user_id) AS BIGINT) AS num_users
-FROM transactions t
-JOIN users u USING (user_id)
-WHERE t.is_blocked = FALSE
-  AND u.is_active = TRUE
-GROUP BY t.transaction_category_id
-ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
-"""
-
 ACTIVE_USERS_SQL = """
 SELECT DISTINCT user_id FROM users WHERE is_active AND user_id IS NOT NULL
 """
@@ -175,13 +162,3 @@ FROM (""" + CATEGORY_REPORT_TYPED_SQL.replace(
 ) + """) r
 ORDER BY position
 """
-
-REPORT_FORMS_DIFF_SQL = """
-WITH l AS (""" + CATEGORY_REPORT_TYPED_SQL + """), r AS (""" + CATEGORY_REPORT_SQL_SQL + """)
-SELECT COALESCE(l.transaction_category_id, r.transaction_category_id) AS transaction_category_id,
-       l.sum_amount AS left_sum_amount, r.sum_amount AS right_sum_amount,
-       l.num_users AS left_num_users, r.num_users AS right_num_users
-FROM l FULL OUTER JOIN r ON l.transaction_category_id IS NOT DISTINCT FROM r.transaction_category_id
-WHERE l.num_users IS NULL OR r.num_users IS NULL
-   OR l.sum_amount IS DISTINCT FROM r.sum_amount OR l.num_users IS DISTINCT FROM r.num_users
-"""

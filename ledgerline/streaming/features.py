@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators import features
-from ledgerline.streaming.files import run_until_caught_up
+from ledgerline.streaming.files import EVERY_FILE, run_until_caught_up
 from ledgerline.streaming.files import ensure_folder
 from ledgerline.streaming.tables import (
     log_new_rows,
@@ -34,7 +34,7 @@ DAILY_SCHEMA = T.StructType(
 def transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed transaction rows arriving as Parquet files under ``source``."""
     ensure_folder(spark, source)
-    reader = spark.readStream.schema(schemas.TRANSACTIONS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.TRANSACTIONS).options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

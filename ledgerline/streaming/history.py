@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerline import schemas
 from ledgerline.operators import history
 from ledgerline.operators.ordinal import dense_ordinal
-from ledgerline.streaming.files import batch_folder, ensure_folder, path_exists, run_until_caught_up
+from ledgerline.streaming.files import EVERY_FILE, batch_folder, ensure_folder, path_exists, run_until_caught_up
 
 BUCKET = "bucket"
 RUNS = T.StructType([schemas.AGREEMENT_HISTORY[c] for c in history.VALUE_COLUMNS])
@@ -30,7 +30,7 @@ def _bucket_of(key: Column, buckets: int) -> Column:
 
 def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     ensure_folder(spark, source)
-    reader = spark.readStream.schema(schemas.AGREEMENT_HISTORY).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.AGREEMENT_HISTORY).options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -81,14 +81,14 @@ def compact_history_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
-        tagged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(log_path, batch_id))
+        tagged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(log_path, batch_id))
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         if not touched:
             return
         runs = history.merge_runs(_read_log(spark, log_path, batch_id, touched))
         (
             runs.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

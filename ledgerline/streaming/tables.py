@@ -66,7 +66,8 @@ def log_new_rows(
     on = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(seen[c]) for c in key])
     new = distinct.join(seen, on, "left_anti")
     folder = batch_folder(log_path, batch_id)
-    new.withColumn(MONTH, month_of(F.col("date"))).repartition(MONTH).write.mode("overwrite").partitionBy(
+    # Rebalancing gathers small months into few files and splits large ones over several tasks.
+    new.withColumn(MONTH, month_of(F.col("date"))).hint("rebalance", MONTH).write.mode("overwrite").partitionBy(
         MONTH
     ).parquet(folder)
     return spark.read.schema(T.StructType([*[rows.schema[c] for c in key], T.StructField(MONTH, T.DateType())])).parquet(
@@ -78,7 +79,7 @@ def replace_month_partitions(df: DataFrame, path: str) -> None:
     """Replace the month partitions of ``path`` present in ``df``, leaving the others untouched."""
     (
         df.withColumn(MONTH, month_of(F.col("date")))
-        .repartition(MONTH)
+        .hint("rebalance", MONTH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)

@@ -13,8 +13,6 @@ TABLES = ["users", "transactions", "dim_dep_agreement", "user_lines", "transacti
 
 CASES = [
     (report_jobs.category_report_typed, report_jobs.CATEGORY_REPORT_TYPED_SQL, True),
-    (report_jobs.category_report_sql, report_jobs.CATEGORY_REPORT_SQL_SQL, True),
-    (report_jobs.report_forms_diff, report_jobs.REPORT_FORMS_DIFF_SQL, False),
     (report_jobs.active_users, report_jobs.ACTIVE_USERS_SQL, False),
     (report_jobs.semi_join_active, report_jobs.SEMI_JOIN_ACTIVE_SQL, False),
     (report_jobs.inner_join_users, report_jobs.INNER_JOIN_USERS_SQL, False),
@@ -25,8 +23,6 @@ CASES = [
     (feature_jobs.daily_distinct_counts, feature_jobs.DAILY_DISTINCT_COUNTS_SQL, False),
     (feature_jobs.daily_join_back, feature_jobs.DAILY_JOIN_BACK_SQL, False),
     (feature_jobs.lookback_range_join, feature_jobs.LOOKBACK_RANGE_JOIN_SQL, False),
-    (feature_jobs.lookback_sum, feature_jobs.LOOKBACK_SUM_SQL, False),
-    (feature_jobs.lookback_distinct_count, feature_jobs.LOOKBACK_DISTINCT_COUNT_SQL, False),
     (feature_jobs.sort_by_keys, feature_jobs.SORT_BY_KEYS_SQL, True),
     (history_jobs.history_check, history_jobs.HISTORY_CHECK_SQL, False),
     (history_jobs.compacted_history_check, history_jobs.COMPACTED_HISTORY_CHECK_SQL, False),

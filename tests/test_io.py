@@ -1,6 +1,11 @@
 """Numbered lines, CSV fields and sinks."""
 
+import os
+
+import pytest
+
 from ledgerline.plans import ingest_jobs
+from ledgerline.plans.common import save_if_absent_then_read
 from ledgerline.sources import sinks
 from ledgerline.sources.text_lines import read_numbered_lines
 from tests.helpers import collect, write_export
@@ -61,3 +66,23 @@ def test_table_saved_once_and_appends_by_position(spark, scratch):
     sinks.append_by_position(renamed, "io_test.results")
     sinks.append_by_position(renamed, "io_test.results")
     assert collect(spark.table("io_test.results")) == [(3, "c"), (3, "c")]
+
+
+def test_file_names_are_reported_as_they_are(spark, scratch):
+    names = ["a b%20c.csv", "d+e.csv", "ü/f.csv"]
+    write_export(f"{scratch}/in", {name: ["h", "x"] for name in names})
+    for root in (f"{scratch}/in", os.path.relpath(f"{scratch}/in", spark._jvm.java.lang.System.getProperty("user.dir"))):
+        found = ingest_jobs.export_lines(spark, root).select("file_name").distinct().collect()
+        assert {r.file_name for r in found} == set(names)
+
+
+def test_saved_table_is_found_again_or_reported(spark, scratch):
+    rows = spark.range(3)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS leftovers LOCATION '{scratch}/db'")
+    rows.write.parquet(f"{scratch}/db/whole")
+    os.makedirs(f"{scratch}/db/broken/part")
+    _, saved = save_if_absent_then_read(spark, spark.range(9), "leftovers.whole")
+    assert not saved and spark.table("leftovers.whole").count() == 3
+    with pytest.raises(RuntimeError, match="unfinished write"):
+        save_if_absent_then_read(spark, rows, "leftovers.broken")
+    spark.sql("DROP DATABASE leftovers CASCADE")

@@ -3,13 +3,16 @@
 import datetime as dt
 import os
 import random
+import time
 from decimal import Decimal
 
 from ledgerline.operators import features, history
+from ledgerline.plans import ingest_jobs
 from ledgerline.streaming import features as feature_streams
 from ledgerline.streaming import history as history_streams
 from ledgerline.streaming import ingest
 from ledgerline.streaming import report as report_streams
+from ledgerline.streaming.tables import replace_month_partitions
 from tests.helpers import collect, history_df, t, transactions_df, u, write_export
 
 TX_HEADER = "transaction_id,date,user_id,is_blocked,transaction_amount,transaction_category_id"
@@ -77,3 +80,32 @@ def test_report_counts_users_that_arrive_after_their_transactions(spark, scratch
     report_streams.category_report_streams(spark, *paths)
     assert collect(report_streams.read_report(spark, f"{scratch}/r")) == [(1, 5, 1)]
     assert os.path.isdir(f"{scratch}/s/active")
+
+
+def test_late_and_redelivered_files(spark, scratch):
+    """A file much older than the newest one is loaded, and an old one delivered again adds nothing."""
+    now = time.time()
+    places = (f"{scratch}/table", f"{scratch}/bad", f"{scratch}/stream")
+
+    def deliver(name, row, days_old):
+        write_export(f"{scratch}/in", {name: ["user_id,is_active", row]})
+        os.utime(f"{scratch}/in/{name}", (now - days_old * 86_400,) * 2)
+        return ingest_jobs.users_from_csv(spark, f"{scratch}/in", *places)
+
+    assert deliver("new.csv", f"{u(1)},1", 0).count() == 1
+    assert deliver("late.csv", f"{u(2)},1", 10).count() == 2
+    assert deliver("late.csv", f"{u(2)},1", 9).count() == 2
+    assert {r.user_id for r in deliver("later.csv", f"{u(3)},0", 400).collect()} == {u(1), u(2), u(3)}
+
+
+def test_large_month_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200_000).selectExpr("uuid() as transaction_id", "uuid() as user_id", "date'2021-03-05' as date")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "1m")
+        replace_month_partitions(rows, f"{scratch}/months")
+    finally:
+        spark.conf.set(size, before)
+    (month,) = [d for d in os.listdir(f"{scratch}/months") if d.startswith("month=")]
+    assert len([f for f in os.listdir(f"{scratch}/months/{month}") if f.endswith(".parquet")]) > 1
