@@ -8,7 +8,9 @@ batches of one shape are drawn.
 
 from __future__ import annotations
 
+import gc
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -24,7 +26,8 @@ from ledgerline.llm.arrow import utf8, with_columns
 LONGEST = 2048
 END_OF_DOCUMENT = 1
 # Words whose ids a Python worker remembers. Beyond it the memory starts anew, with the same results.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+MARKS = b"\"#$%&()*+,-./:;=>?@[\\]^_`{|}~!"
 
 
 class WordIds(dict):
@@ -37,25 +40,29 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def parts(self, word: bytes) -> tuple[bytes, ...]:
-        """The word in lower case, without the marks at its end, and these marks."""
-        if b"<" in word:  # It may hold a special token, which is read as it stands.
-            return (word,)
-        word = word.lower()
-        stem = word.rstrip(b".,;:!?#$%&*")
-        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
+        # The table holds no cycles. Searching it for them again and again takes longer than the tokenizer.
+        gc.freeze()
+        gc.disable()
 
     def learn(self, words: set[bytes]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        parts = {word: self.parts(word) for word in words - self.keys()}
-        new = list(set(chain.from_iterable(parts.values())) - self.keys())
+        stems: dict[bytes, bytes] = {}
+        for word in words - self.keys():
+            stem = word
+            if b"<" not in word:  # It may hold a special token, which is read as it stands.
+                stem = word.lower().rstrip(MARKS)
+                if len(stem) < len(word) and not stem[-1:].isalpha():
+                    stem = word
+            stems[word] = stem
+        marks = {word[len(stem) :] for word, stem in stems.items()}
+        new = list({*stems.values(), *marks} - self.keys())
         texts = [word.decode("utf-8", "replace") for word in new]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        for word, own in parts.items():
-            self[word] = b"".join(map(self.__getitem__, own))
+            self[word] = array("I", found.ids).tobytes()
+        for word, stem in stems.items():
+            if word is not stem:
+                self[word] = self[stem] + self[word[len(stem) :]]
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
