@@ -14,12 +14,14 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerline.llm.arrow import utf8, with_columns
 
@@ -40,6 +42,9 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        # For words that folding and splitting would leave as they are, the same vocabulary without these steps.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         # The table holds no cycles. Searching it for them again and again takes longer than the tokenizer.
         gc.freeze()
         gc.disable()
@@ -58,8 +63,12 @@ class WordIds(dict):
         marks = {word[len(stem) :] for word, stem in stems.items()}
         new = list({*stems.values(), *marks} - self.keys())
         texts = [word.decode("utf-8", "replace") for word in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self[word] = array("I", found.ids).tobytes()
+        plain = [text.isalpha() and text.islower() and is_normalized("NFC", text) for text in texts]
+        for tokenizer, kind in ((self.plain, True), (self.tokenizer, False)):
+            chosen = [i for i, is_plain in enumerate(plain) if is_plain is kind]
+            encoded = tokenizer.encode_batch_fast([texts[i] for i in chosen], add_special_tokens=False)
+            for i, found in zip(chosen, encoded, strict=True):
+                self[new[i]] = array("I", found.ids).tobytes()
         for word, stem in stems.items():
             if word is not stem:
                 self[word] = self[stem] + self[word[len(stem) :]]
