@@ -12,7 +12,6 @@ import math
 import string
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from ledgerline.llm.arrow import utf8, with_columns
 
 FOLDS = 3
 # Labelled documents used for training at most: those with the smallest hashes of their ids.
-MOST_EXAMPLES = 8_000
+MOST_EXAMPLES = 4_000
 # Words of a model at most: those whose documents differ most in the category from the others.
 VOCABULARY = 1_000
 RAREST = 4
@@ -67,14 +66,23 @@ class Words:
     text: np.ndarray
     word: np.ndarray
 
-    @classmethod
-    def of(cls, texts: list[frozenset[bytes]]) -> Words:
-        """Of all words in at least ``RAREST`` of the texts."""
-        times = Counter(chain.from_iterable(texts))
-        names = sorted(word for word, n in times.items() if n >= RAREST)
-        number = {word: i for i, word in enumerate(names)}
-        found = [[number[w] for w in words & number.keys()] for words in texts]
-        return cls(names, np.repeat(np.arange(len(texts)), list(map(len, found))), np.fromiter(chain.from_iterable(found), np.int64))
+
+def common_words(texts: list[bytes | None]) -> tuple[Words, list[frozenset[bytes]]]:
+    """The words found in at least ``RAREST`` of the texts, and which of them each text has.
+
+    Most words of a corpus are rare. They are dropped text by text, so the driver never holds them all as sets.
+    """
+    times: Counter[bytes] = Counter()
+    for text in texts:
+        times.update(words_of(text))
+    names = sorted(word for word, n in times.items() if n >= RAREST)
+    del times
+    shared = {word: word for word in names}
+    own = [frozenset(shared[w] for w in words_of(text) & shared.keys()) for text in texts]
+    number = {word: i for i, word in enumerate(names)}
+    counts = np.array(list(map(len, own)), np.int64)
+    found = np.fromiter((number[w] for words in own for w in sorted(words)), np.int64, int(counts.sum()))
+    return Words(names, np.repeat(np.arange(len(texts)), counts), found), own
 
 
 def fit(words: Words, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> Model:
@@ -125,8 +133,7 @@ def fit_chain(texts: list[bytes | None], labels: dict[str, list[int]], folds: in
 
     Equal texts are in the same fold, so none is predicted by a model that has seen its copy.
     """
-    own = [words_of(text) for text in texts]
-    words = Words.of(own)
+    words, own = common_words(texts)
     groups: dict[frozenset[bytes], int] = {}
     fold = np.array([groups.setdefault(w, len(groups)) % folds for w in own], int)
     earlier = np.empty((len(texts), 0))
