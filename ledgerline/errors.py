@@ -15,3 +15,7 @@ class DataQualityError(Exception):
         self.line = line
         self.rule = rule
         super().__init__(f"{source} export {file_name}, line {line_no}: {rule}: {line!r}")
+
+
+class HistoryError(Exception):
+    """A computed agreement history failed its own check, so it was not saved."""

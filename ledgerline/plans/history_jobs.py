@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.errors import HistoryError
 from ledgerline.operators import history
+from ledgerline.operators.diff import keyed_diff
+from ledgerline.operators.smooth import month_end_portfolio
+from ledgerline.operators.smooth import smooth_history as smoothed
 from ledgerline.plans.common import save_if_absent_then_read
 from ledgerline.sources.sinks import save_table_if_absent
 from ledgerline.sources.tables import read_table
 
 COMPACTED_TABLE = "dim_dep_agreement_compacted"
+SMOOTH_TABLE = "dim_dep_agreement_smooth"
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +78,41 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.surrogate_key(_history(spark, tables_dir))
 
 
+def compact_history_check_large(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compacted history of pool agreements, a few of which hold most versions.
+
+    The rows are compared with those of ``compact_history``, keys included; any difference is a
+    ``HistoryError``.
+    """
+    versions = read_table(spark, tables_dir, "dim_pool_agreement")
+    rows = history.compact_large_history(versions)
+    differing = keyed_diff(rows, history.compact_history(versions), "sk", history.VALUE_COLUMNS).take(1)
+    if differing:
+        raise HistoryError(f"the two compactions of the pool agreements differ at {differing[0]}")
+    return rows.orderBy("sk")
+
+
+def smooth_history(spark: SparkSession, tables_dir: str, table: str | None = SMOOTH_TABLE) -> DataFrame:
+    """The history merged and without gaps or overlaps; saved as ``table`` if it does not exist.
+
+    The result is checked first: a gap or overlap that is left is a ``HistoryError``, and nothing is saved.
+    """
+    rows = smoothed(_history(spark, tables_dir))
+    left = history.compacted_history_check(rows).take(1)
+    if left:
+        raise HistoryError(f"the smoothed history still has a gap or an overlap: {left[0]}")
+    if table:
+        rows, _ = save_if_absent_then_read(spark, rows, table)
+    return rows.orderBy("sk")
+
+
+def monthly_product_portfolio(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2010, 1, 31), last: dt.date = dt.date(2026, 12, 31)
+) -> DataFrame:
+    """Agreements in force, clients and average rate per product at each month end from ``first`` to ``last``."""
+    return month_end_portfolio(smoothed(_history(spark, tables_dir)), first, last)
+
+
 _ORDER = "actual_from_dt ASC NULLS LAST, actual_to_dt ASC NULLS LAST, client_id ASC NULLS LAST, " \
     "product_id ASC NULLS LAST, interest_rate ASC NULLS LAST"
 
@@ -185,3 +227,38 @@ SELECT s.agrmnt_id, s.actual_from_dt, e.actual_to_dt, s.client_id, s.product_id,
 FROM n s JOIN n e ON s.agrmnt_id IS NOT DISTINCT FROM e.agrmnt_id AND s.k = e.k
 WHERE s.role = 'start' AND e.role = 'end'
 """
+
+COMPACT_LARGE_HISTORY_SQL = COMPACT_HISTORY_SQL.replace("dim_dep_agreement", "dim_pool_agreement")
+
+SMOOTH_HISTORY_SQL = """
+WITH d AS (
+    SELECT * FROM dim_dep_agreement WHERE actual_from_dt IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY agrmnt_id, actual_from_dt
+        ORDER BY actual_to_dt DESC NULLS FIRST, client_id DESC NULLS FIRST, product_id DESC NULLS FIRST,
+                 interest_rate DESC NULLS FIRST) = 1
+), v AS (
+    SELECT * REPLACE (COALESCE(LEAD(actual_from_dt) OVER w - 1,
+                               GREATEST(COALESCE(actual_to_dt, DATE '9999-12-31'), actual_from_dt)) AS actual_to_dt),
+           (client_id, product_id, interest_rate)::VARCHAR AS state
+    FROM d WINDOW w AS (PARTITION BY agrmnt_id ORDER BY actual_from_dt)
+), f AS (
+    SELECT *, (LAG(state) OVER w IS DISTINCT FROM state)::INT AS changed
+    FROM v WINDOW w AS (PARTITION BY agrmnt_id ORDER BY actual_from_dt)
+), g AS (SELECT *, SUM(changed) OVER (PARTITION BY agrmnt_id ORDER BY actual_from_dt) AS run FROM f),
+r AS (
+    SELECT agrmnt_id, MIN(actual_from_dt) AS actual_from_dt, MAX(actual_to_dt) AS actual_to_dt,
+           client_id, product_id, interest_rate
+    FROM g GROUP BY agrmnt_id, run, client_id, product_id, interest_rate
+)
+SELECT ROW_NUMBER() OVER (ORDER BY agrmnt_id NULLS LAST, actual_from_dt) AS sk, * FROM r ORDER BY sk
+"""
+
+MONTHLY_PRODUCT_PORTFOLIO_SQL = f"""
+WITH s AS ({SMOOTH_HISTORY_SQL}),
+m AS (SELECT LAST_DAY(x::DATE) AS month_end
+      FROM generate_series(DATE '2010-01-01', DATE '2026-12-01', INTERVAL 1 MONTH) AS t(x))
+SELECT month_end, product_id, COUNT(*) AS n_agreements, COUNT(DISTINCT client_id) AS n_clients,
+       AVG(interest_rate) AS avg_interest_rate
+FROM m JOIN s ON actual_from_dt <= month_end AND actual_to_dt >= month_end
+GROUP BY month_end, product_id
+"""

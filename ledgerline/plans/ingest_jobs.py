@@ -15,6 +15,7 @@ from ledgerline import schemas
 from ledgerline.errors import DataQualityError
 from ledgerline.functions import field_at, split_fields, strip_trailing_space
 from ledgerline.operators import features, quality, report
+from ledgerline.operators.deliveries import delivery_reports
 from ledgerline.plans.common import save_if_absent_then_read
 from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import write_single_csv
@@ -216,6 +217,37 @@ def category_report(
     )
 
 
+def category_report_or_failure(spark: SparkSession, tables_dir: str, report_folder: str | None = None) -> DataFrame:
+    """The category report or, where a bad line stops it, that line as a single row.
+
+    The columns of the other kind are NULL. Without ``report_folder``, the report's CSV file goes to a new
+    folder under the checkpoint root.
+    """
+    lines = [read_table(spark, tables_dir, name) for name in ("user_lines", "transaction_lines")]
+    try:
+        rows = category_report_from_lines(spark, *lines, report_folder or scratch_path(spark, "report-csv"))
+        failure = {}
+    except DataQualityError as bad:
+        rows = spark.range(1)
+        failure = {"source": bad.source, "file_name": bad.file_name, "line_no": bad.line_no, "line": bad.line, "error": bad.rule}
+    return rows.select(
+        *[(F.lit(None) if failure else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.CATEGORY_REPORT],
+        *[F.lit(failure.get(f.name)).cast(f.dataType).alias(f.name) for f in schemas.VIOLATIONS],
+    )
+
+
+def delivery_category_reports(spark: SparkSession, tables_dir: str, report_folder: str | None = None) -> DataFrame:
+    """The category report of every delivery in ``delivery_lines``, or the bad line that stopped it.
+
+    The rows are also written as CSV files with a header line to ``report_folder``, by default a new folder
+    under the checkpoint root.
+    """
+    rows = delivery_reports(read_table(spark, tables_dir, "delivery_lines")).checkpoint()
+    as_stored = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(report_folder or scratch_path(spark, "delivery-reports"), header=True, **as_stored)
+    return rows
+
+
 def category_report_skip_invalid(
     spark: SparkSession,
     users_root: str,
@@ -457,3 +489,37 @@ SELECT b.transaction_id, b.user_id, b.date,
 FROM base b
 ORDER BY b.user_id, b.date, b.transaction_id NULLS LAST
 """
+
+CATEGORY_REPORT_OR_FAILURE_SQL = f"""
+WITH g AS ({QUALITY_GATE_SQL}), r AS ({CATEGORY_REPORT_SQL})
+SELECT r.*, g.* FROM r FULL JOIN g ON FALSE
+ORDER BY sum_amount DESC NULLS LAST, transaction_category_id ASC NULLS LAST
+"""
+
+
+def _of_deliveries(sql: str, table: str, kind: str) -> str:
+    """Decoding SQL over the headerless files of one kind."""
+    return sql.replace(f"{table} WHERE line_no <> 0", f"delivery_lines WHERE kind = '{kind}'").replace("file_name", "delivery_id")
+
+
+DELIVERY_CATEGORY_REPORTS_SQL = f"""
+WITH u AS ({_of_deliveries(DECODE_USERS_SQL, "user_lines", "users").replace("is_active,", "is_active, line,", 1)}),
+t AS ({_of_deliveries(_TX_VALUES_SQL, "transaction_lines", "transactions")} SELECT * FROM e),
+a AS (SELECT DISTINCT delivery_id, user_id FROM u WHERE error IS NULL AND is_active),
+b AS (
+    SELECT delivery_id, 'users' AS source, line_no, line, error FROM u WHERE error IS NOT NULL
+    UNION ALL
+    SELECT delivery_id, 'transactions', line_no, line, error FROM t
+    WHERE error IS NOT NULL AND delivery_id IN (SELECT delivery_id FROM a)
+), first_bad AS (
+    SELECT * FROM b QUALIFY ROW_NUMBER() OVER (PARTITION BY delivery_id ORDER BY source DESC, line_no) = 1
+)
+SELECT delivery_id, transaction_category_id, CAST(SUM(transaction_amount) AS BIGINT) AS sum_amount,
+       COUNT(DISTINCT user_id) AS num_users,
+       NULL AS source, NULL AS line_no, NULL AS line, NULL AS error
+FROM t JOIN a USING (delivery_id, user_id)
+WHERE error IS NULL AND NOT is_blocked AND delivery_id NOT IN (SELECT delivery_id FROM first_bad)
+GROUP BY delivery_id, transaction_category_id
+UNION ALL
+SELECT delivery_id, NULL, NULL, NULL, source, line_no, line, error FROM first_bad
+"""

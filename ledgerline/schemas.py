@@ -44,6 +44,15 @@ NUMBERED_LINES = T.StructType(
     ]
 )
 
+DELIVERY_LINES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 CATEGORY_REPORT = T.StructType(
     [
         T.StructField("transaction_category_id", T.IntegerType()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch output.
 
     Jobs that cut lineage or write intermediate tables put them here, never in
-    a machine-local temporary folder.
+    a machine-local temporary folder. Only a session that runs on one machine gets a
+    new folder of its own where none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="ledgerline-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -12,6 +12,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "users": schemas.USERS,
     "transactions": schemas.TRANSACTIONS,
     "dim_dep_agreement": schemas.AGREEMENT_HISTORY,
+    "dim_pool_agreement": schemas.AGREEMENT_HISTORY,
+    "delivery_lines": schemas.DELIVERY_LINES,
     "user_lines": schemas.NUMBERED_LINES,
     "transaction_lines": schemas.NUMBERED_LINES,
 }

@@ -9,7 +9,15 @@ import pytest
 
 from ledgerline.plans import feature_jobs, history_jobs, ingest_jobs, report_jobs, table_jobs
 
-TABLES = ["users", "transactions", "dim_dep_agreement", "user_lines", "transaction_lines"]
+TABLES = [
+    "users",
+    "transactions",
+    "dim_dep_agreement",
+    "dim_pool_agreement",
+    "user_lines",
+    "transaction_lines",
+    "delivery_lines",
+]
 
 CASES = [
     (report_jobs.category_report_typed, report_jobs.CATEGORY_REPORT_TYPED_SQL, True),
@@ -38,6 +46,10 @@ CASES = [
     (ingest_jobs.quality_gate, ingest_jobs.QUALITY_GATE_SQL, False),
     (ingest_jobs.violation_counts, ingest_jobs.VIOLATION_COUNTS_SQL, False),
     (table_jobs.table_scan, table_jobs.TABLE_SCAN_SQL, False),
+    (history_jobs.compact_history_check_large, history_jobs.COMPACT_LARGE_HISTORY_SQL, True),
+    (history_jobs.monthly_product_portfolio, history_jobs.MONTHLY_PRODUCT_PORTFOLIO_SQL, False),
+    (ingest_jobs.category_report_or_failure, ingest_jobs.CATEGORY_REPORT_OR_FAILURE_SQL, True),
+    (ingest_jobs.delivery_category_reports, ingest_jobs.DELIVERY_CATEGORY_REPORTS_SQL, False),
     (ingest_jobs.active_users_from_csv, ingest_jobs.ACTIVE_USERS_FROM_CSV_SQL, False),
 ]
 
@@ -45,7 +57,7 @@ CASES = [
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return v.normalize()
-    return v
+    return round(v, 9) if isinstance(v, float) else v
 
 
 def _folders(data_dir):
@@ -88,3 +100,6 @@ def test_saved_jobs_match_check_sql(spark, duck):
         hist = history_jobs.compact_history(spark, folder, table=None)
         want = [tuple(_norm(v) for v in r) for r in con.execute(history_jobs.COMPACT_HISTORY_SQL).fetchall()]
         assert [tuple(_norm(v) for v in r) for r in hist.collect()] == want
+        smooth = history_jobs.smooth_history(spark, folder, table=None)
+        want = [tuple(_norm(v) for v in r) for r in con.execute(history_jobs.SMOOTH_HISTORY_SQL).fetchall()]
+        assert [tuple(_norm(v) for v in r) for r in smooth.collect()] == want
