@@ -19,7 +19,7 @@ from ledgerline.llm.arrow import utf8, with_columns
 
 WORD_START = "▁"
 # Trie nodes kept by a Python worker, about 200 bytes each. Beyond it the trie starts anew, with the same results.
-MOST_NODES = 400_000
+MOST_NODES = 1_200_000
 
 
 def zipf_scores(path: str) -> dict[str, float]:
@@ -43,8 +43,9 @@ class WordCounts(dict):
 
     def __init__(self, scores: dict[str, float], most_nodes: int = MOST_NODES):
         super().__init__()
-        self.scores, self.most_nodes = scores, most_nodes
-        self.longest = max(map(len, scores), default=1)
+        self.most_nodes = most_nodes
+        # Every ending of a piece, with a score where it is a piece itself.
+        self.scores = {piece[i:]: None for piece in scores for i in range(len(piece))} | scores
         self.per_byte = min(scores.values(), default=0.0) - 1
         self.start()
 
@@ -72,8 +73,11 @@ class WordCounts(dict):
         """Score and number of pieces of the best cut of ``text[:end]``, from those of its prefixes in ``path``."""
         size = len(text[end - 1].encode("utf-8", "replace"))
         score, pieces = self.best[path[end - 1]] + size * self.per_byte, self.pieces[path[end - 1]] + size
-        for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
-            piece = self.scores.get(text[begin:end])
+        for begin in range(end - 1, -1, -1):
+            ending = text[begin:end]
+            if ending not in self.scores:
+                break  # Nor does any piece end in a longer one.
+            piece = self.scores[ending]
             if piece is not None and (total := self.best[path[begin]] + piece) >= score:
                 score, pieces = total, self.pieces[path[begin]] + 1
         return score, pieces
