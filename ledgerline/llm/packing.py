@@ -53,7 +53,8 @@ class WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         stems: dict[bytes, bytes] = {}
-        for word in words - self.keys():
+        # Looked up one by one: a set difference would go through the whole table.
+        for word in [word for word in words if word not in self]:
             stem = word
             if b"<" not in word:  # It may hold a special token, which is read as it stands.
                 stem = word.lower().rstrip(MARKS)
@@ -61,7 +62,7 @@ class WordIds(dict):
                     stem = word
             stems[word] = stem
         marks = {word[len(stem) :] for word, stem in stems.items()}
-        new = list({*stems.values(), *marks} - self.keys())
+        new = [text for text in {*stems.values(), *marks} if text not in self]
         texts = [word.decode("utf-8", "replace") for word in new]
         plain = [text.isalpha() and text.islower() and is_normalized("NFC", text) for text in texts]
         for tokenizer, kind in ((self.plain, True), (self.tokenizer, False)):
