@@ -3,7 +3,7 @@
 Elements that say what they are (menus, footers, forms, adverts by their class) are left out at once. What
 else belongs to a site's template shows by recurring: every element is hashed with all that it holds, and
 elements found in most of a host's different articles are deleted there. An article that a host shows at
-many addresses counts once, so copies of an article are no template.
+many addresses counts once, and so do its edited copies, so what copies of an article share is no template.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerline.llm.arrow import utf8, with_columns
+from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.storage import saved
 
 # An element is a template's if it is in at least this many different articles of a host, and this share of them.
@@ -153,13 +154,23 @@ def templates(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: flo
     def compute(batch: pa.RecordBatch):
         for html in utf8(batch.column("html")):
             blocks, hashes = main_blocks((html or b"").decode("utf-8", "replace"))
-            yield xxh3_64_intdigest("\n".join(blocks).encode("utf-8", "replace")) >> 1, hashes
-
-    found = with_columns(with_host(pages).select("_host", "html"), "article bigint, elements array<bigint>", compute, drop=("html",))
-    articles = saved(found.filter("size(elements) > 0").groupBy("_host", "article").agg(F.first("elements").alias("elements")), "articles")
-    sizes = articles.groupBy("_host").agg(F.count(F.lit(1)).alias("articles")).filter(F.col("articles") >= min_articles)
+            text = "\n".join(blocks).encode("utf-8", "replace")
+            yield xxh3_64_intdigest(text) >> 1, hashes, text.decode()
+
+    columns = "article bigint, elements array<bigint>, text string"
+    found = with_columns(with_host(pages).select("_host", "html"), columns, compute, drop=("html",)).filter("size(elements) > 0")
+    articles = saved(found.groupBy("_host", "article").agg(F.first("elements").alias("elements"), F.first("text").alias("text")), "articles")
+    # Only hosts on which some element recurs can have a template.
+    often = articles.select("_host", F.explode("elements").alias("element")).groupBy("_host", "element").agg(F.count(F.lit(1)).alias("times"))
+    hosts = saved(often.filter(F.col("times") >= min_articles).select("_host").distinct(), "hosts")
+    articles = articles.join(hosts, "_host")
+    groups = near_duplicates(articles.select(F.col("article").alias("doc_id"), "text"))
+    groups = saved(groups.select(F.col("doc_id").alias("article"), F.col("component_id").alias("group")).distinct(), "groups")
+    articles = saved(articles.drop("text").join(groups, "article"), "articles")
+    sizes = articles.groupBy("_host").agg(F.countDistinct("group").alias("articles")).filter(F.col("articles") >= min_articles)
     recurring = (
-        articles.select("_host", F.explode("elements").alias("element"))
+        articles.select("_host", "group", F.explode("elements").alias("element"))
+        .distinct()
         .groupBy("_host", "element")
         .agg(F.count(F.lit(1)).alias("times"))
         .filter(F.col("times") >= min_articles)

@@ -138,6 +138,16 @@ def test_templates_are_removed_but_copied_articles_stay(spark):
     assert texts[200].endswith("everywhere") and texts[201] == "" and len(texts) == len(rows)
 
 
+def test_paragraphs_that_edited_copies_share_are_no_template(spark):
+    paragraphs = [" ".join(f"w{k}-{i}" for i in range(30)) for k in range(10)]
+    rows = []
+    for i in range(20):
+        copy = [p.replace(f"w{i % 10}-15", f"edited{i}") for p in paragraphs]
+        rows.append((i, f"http://copies.example/{i}", "".join(f"<p>{p}</p>" for p in copy), "\n".join(copy)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, expected string")
+    assert html_text.extracted(pages).filter("text != expected").count() == 0
+
+
 def test_chain_finds_unseen_toxic_texts():
     # Made-up texts: the word "vile" marks toxic ones, "spam" bad ones.
     rng = random.Random(5)
