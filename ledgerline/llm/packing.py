@@ -8,82 +8,16 @@ batches of one shape are drawn.
 
 from __future__ import annotations
 
-import gc
-import os
-from array import array
-from collections.abc import Iterator
-from functools import cache
-from itertools import chain
-from unicodedata import is_normalized
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerline.llm.arrow import utf8, with_columns
+from ledgerline.llm.vocabularies import path_of, word_vocabulary
 
 LONGEST = 2048
 END_OF_DOCUMENT = 1
-# Words whose ids a Python worker remembers. Beyond it the memory starts anew, with the same results.
-REMEMBERED_WORDS = 600_000
-MARKS = b"\"#$%&()*+,-./:;=>?@[\\]^_`{|}~!"
-
-
-class WordIds(dict):
-    """The ids of each word seen, as little-endian 32-bit numbers.
-
-    The tokenizer folds case and never joins what white space separates, or a letter and a mark after it.
-    So a text's ids are those of its words in turn, and a word's those of its parts.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        # For words that folding and splitting would leave as they are, the same vocabulary without these steps.
-        self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        # The table holds no cycles. Searching it for them again and again takes longer than the tokenizer.
-        gc.freeze()
-        gc.disable()
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        stems: dict[bytes, bytes] = {}
-        # Looked up one by one: a set difference would go through the whole table.
-        for word in [word for word in words if word not in self]:
-            stem = word
-            if b"<" not in word:  # It may hold a special token, which is read as it stands.
-                stem = word.lower().rstrip(MARKS)
-                if len(stem) < len(word) and not stem[-1:].isalpha():
-                    stem = word
-            stems[word] = stem
-        marks = {word[len(stem) :] for word, stem in stems.items()}
-        new = [text for text in {*stems.values(), *marks} if text not in self]
-        texts = [word.decode("utf-8", "replace") for word in new]
-        plain = [text.isalpha() and text.islower() and is_normalized("NFC", text) for text in texts]
-        for tokenizer, kind in ((self.plain, True), (self.tokenizer, False)):
-            chosen = [i for i, is_plain in enumerate(plain) if is_plain is kind]
-            encoded = tokenizer.encode_batch_fast([texts[i] for i in chosen], add_special_tokens=False)
-            for i, found in zip(chosen, encoded, strict=True):
-                self[new[i]] = array("I", found.ids).tobytes()
-        for word, stem in stems.items():
-            if word is not stem:
-                self[word] = self[stem] + self[word[len(stem) :]]
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """The ids of each text; a null text has none."""
-        words = [(text or b"").split() for text in texts]
-        self.learn(set(chain.from_iterable(words)))
-        return (b"".join(map(self.__getitem__, own)) for own in words)
-
-
-@cache
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -103,7 +37,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, longest: int = LONGEST
     path of the vocabulary file, which must lie at the same place on every machine; by default, it is
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = path_of("word_bpe_49k.json", tokenizer)
     closing = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(ids: bytes):
@@ -114,7 +48,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, longest: int = LONGEST
         return start, [dict(zip(("start", "length", "ids"), piece, strict=True)) for piece in pieces]
 
     def compute(batch: pa.RecordBatch):
-        return (cut(ids + closing) for ids in word_ids(path).encode(utf8(batch.column("text"))))
+        return (cut(ids + closing) for ids in word_vocabulary(path).encode(utf8(batch.column("text"))))
 
     pieces = "doc_tokens bigint, _pieces array<struct<start: bigint, length: bigint, ids: binary>>"
     others = [c for c in docs.columns if c.lower() not in ("text", "doc_tokens", "start", "length", "ids", "sequence_id", "offset", "bucket")]

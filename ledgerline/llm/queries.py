@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, html_text, mixing, near_dedup, packing, quality, repeats, sharding, token_counts, toxicity
-from ledgerline.llm.storage import read_table, saved
+from ledgerline.llm import alignment, fingerprints, html_text, mixing, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, toxicity, vector_codes
+from ledgerline.llm.storage import new_folder, read_table, saved
 
 SHARDS = 16
 TOXIC_FROM = 0.3
@@ -87,3 +89,34 @@ def without_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how much of it is repeated elsewhere, and a checksum of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.deduplicated(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its place and length in the token files that are written of all texts, and a checksum of its ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    files = token_files.written(docs, new_folder(spark, "tokens"))
+    return token_files.documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how the tokens of two vocabularies fall together, and how usual its links are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    texts = alignment.aligned(docs).withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups")
+    texts = saved(texts, "aligned")
+    links = alignment.rated(texts, alignment.pair_counts(texts), "row")
+    figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return texts.drop("pairs", "times").join(links, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *figures, "groups_sha256")
+
+
+def vector_codes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector its code and error, the error of all vectors of its label, and a checksum of the codebooks."""
+    vectors = vector_codes.usable(read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding"))
+    codebooks = vector_codes.fitted(vectors)
+    codes = saved(vector_codes.coded(vectors, codebooks), "codes")
+    # Read back from its files, so that Spark knows its size when it plans the join.
+    errors = saved(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import scratch_path
@@ -20,3 +21,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir``, for files that tasks write by themselves."""
+    path = scratch_path(spark, label)
+    filesystem, place = FileSystem.from_uri(path)
+    filesystem.create_dir(place)
+    return path
