@@ -1,6 +1,6 @@
 """Removal of long passages that occur more than once, in one document or in several.
 
-Every window of ``WINDOW`` bytes that begins anywhere else too is removed. Equal windows have the same
+Every window of a set number of bytes that begins anywhere else too is removed. Equal windows have the same
 anchor, the smallest hash among their 16-byte strings, so only windows with one anchor need be compared.
 Neighbouring windows mostly share their anchor and form a run; the text under a run is one string.
 
@@ -55,15 +55,15 @@ def _window_minima(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
-def runs_of(text: bytes | None) -> list[dict]:
+def runs_of(text: bytes | None, window: int = WINDOW) -> list[dict]:
     """The runs of a text's windows: anchor, digest of the string, first window, windows, and ``looped``.
 
     ``looped`` says that the anchor occurs twice under the run, without which no window repeats within it.
     """
-    if text is None or len(text) < WINDOW:
+    if text is None or len(text) < window:
         return []
     hashes = _anchor_hashes(text)
-    width = WINDOW - ANCHOR_BYTES + 1
+    width = window - ANCHOR_BYTES + 1
     anchors = _window_minima(hashes, width)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     runs = []
@@ -71,7 +71,7 @@ def runs_of(text: bytes | None) -> list[dict]:
         runs.append(
             {
                 "anchor": int(anchor) - 2**63,
-                "digest": xxh3_64_intdigest(text[start : end + WINDOW - 1]) - 2**63,
+                "digest": xxh3_64_intdigest(text[start : end + window - 1]) - 2**63,
                 "start": start,
                 "windows": end - start,
                 "looped": bool(np.count_nonzero(hashes[start : end + width - 1] == anchor) > 1),
@@ -86,13 +86,13 @@ def _stretches(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def _match(rows: list[dict]) -> Iterator[dict]:
-    for row, flags in zip(rows, repeated_windows([row["string"] for row in rows], WINDOW), strict=True):
+def _match(rows: list[dict], window: int) -> Iterator[dict]:
+    for row, flags in zip(rows, repeated_windows([row["string"] for row in rows], window), strict=True):
         for begin, end in _stretches(flags):
             yield {"text_id": row["text_id"], "first": row["start"] + begin, "last": row["start"] + end}
 
 
-def indexed(strings: DataFrame) -> DataFrame:
+def indexed(strings: DataFrame, window: int = WINDOW) -> DataFrame:
     """``text_id``, ``first`` and ``last`` of the repeated windows in ``strings``, which are compared within an anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,21 +105,21 @@ def indexed(strings: DataFrame) -> DataFrame:
             block += own.values()
             size += sum(len(row["string"]) + 1 for row in own.values())
             if size > BLOCK_BYTES:
-                yield pa.RecordBatch.from_pylist(list(_match(block)), schema)
+                yield pa.RecordBatch.from_pylist(list(_match(block, window)), schema)
                 block, size = [], 0
         if block:
-            yield pa.RecordBatch.from_pylist(list(_match(block)), schema)
+            yield pa.RecordBatch.from_pylist(list(_match(block, window)), schema)
 
     together = strings.repartition("anchor").sortWithinPartitions("anchor")
     return together.mapInArrow(run, "text_id binary, first int, last int")
 
 
-def counted(strings: DataFrame) -> DataFrame:
+def counted(strings: DataFrame, window: int = WINDOW) -> DataFrame:
     """The same as ``indexed``, by counting each window."""
 
     def compute(batch: pa.RecordBatch):
         for string in batch.column("string").to_pylist():
-            yield ([xxh3_128_digest(string[i : i + WINDOW]) for i in range(len(string) - WINDOW + 1)],)
+            yield ([xxh3_128_digest(string[i : i + window]) for i in range(len(string) - window + 1)],)
 
     digests = with_columns(strings.dropDuplicates(["anchor", "digest"]), "windows array<binary>", compute, drop=("string", "anchor", "digest"))
     windows = saved(digests.select("text_id", "start", F.posexplode("windows").alias("at", "window")), "windows")
@@ -132,14 +132,14 @@ def _with_id(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_id", F.unhex(F.md5("text")))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``text_id`` and ``spans``: for each different text, the windows (first, last) that occur elsewhere too."""
 
     def compute(batch: pa.RecordBatch):
-        return ((runs_of(text),) for text in utf8(batch.column("text")))
+        return ((runs_of(text, window),) for text in utf8(batch.column("text")))
 
     run = "anchor: bigint, digest: bigint, start: int, windows: int, looped: boolean"
-    long = _with_id(docs.select("doc_id", "text").filter(F.octet_length("text") >= WINDOW))
+    long = _with_id(docs.select("doc_id", "text").filter(F.octet_length("text") >= window))
     texts = saved(
         with_columns(long, f"runs array<struct<{run}>>", compute, drop=("text",))
         .groupBy("text_id")
@@ -160,7 +160,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batch: pa.RecordBatch):
         for text, own in zip(utf8(batch.column("text")), batch.column("pieces").to_pylist(), strict=True):
-            yield ([{**p, "string": text[p["start"] : p["start"] + p["windows"] + WINDOW - 1]} for p in own],)
+            yield ([{**p, "string": text[p["start"] : p["start"] + p["windows"] + window - 1]} for p in own],)
 
     piece = "anchor: bigint, digest: bigint, strings: bigint, start: int, string: binary"
     sources = long.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).join(pieces, ["text_id", "doc_id"])
@@ -170,54 +170,54 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     throughout = runs.join(strings.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"])
     spans = (
         throughout.select("text_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last"))
-        .unionByName(indexed(compared.filter(few)))
-        .unionByName(counted(compared.filter(~few)))
+        .unionByName(indexed(compared.filter(few), window))
+        .unionByName(counted(compared.filter(~few), window))
     )
     return spans.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def without(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
-    """Bytes of a text, removed bytes, removed stretches, and what is left, given its repeated windows."""
-    kept, at, removed, stretches = [], 0, 0, 0
-    end = -1
-    for span in sorted(spans or (), key=lambda s: s["first"]):
-        first, last = span["first"], span["last"] + WINDOW - 1
-        if first > end:
-            kept.append(text[at:first])
-            stretches += 1
-            removed -= first
-            removed += last
-            at = end = last
-        elif last > end:
-            removed += last - end
-            at = end = last
-    kept.append(text[at:])
-    return len(text), removed, stretches, b"".join(kept)
-
-
-def deduplicated(docs: DataFrame) -> DataFrame:
+def without(text: bytes, spans: list[dict] | None, window: int = WINDOW, least_words: int = 0) -> tuple[int, int, int, bytes]:
+    """Bytes of a text, removed bytes, removed stretches, and what is left, given its repeated windows.
+
+    Stretches that touch ``least_words`` words or fewer stay.
+    """
+    stretches: list[list[int]] = []
+    for first, last in sorted((span["first"], span["last"] + window - 1) for span in spans or ()):
+        if stretches and first <= stretches[-1][1]:
+            stretches[-1][1] = max(stretches[-1][1], last)
+        else:
+            stretches.append([first, last])
+    if least_words:
+        stretches = [(first, last) for first, last in stretches if len(text[first:last].split()) > least_words]
+    edges = [0, *(edge for stretch in stretches for edge in stretch), len(text)]
+    kept = b"".join(text[first:last] for first, last in zip(edges[::2], edges[1::2], strict=True))
+    return len(text), len(text) - len(kept), len(stretches), kept
+
+
+def deduplicated(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """``docs`` without its long repeats: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` replace ``text``.
 
+    A repeat has at least ``window`` bytes and more than ``least_words`` words, words in part included.
     ``kept`` holds the bytes left of the text; where a stretch ended within a character, they aren't valid
-    UTF-8. A null text counts as empty. Texts of less than 400 bytes stay whole, as do rows without repeats.
+    UTF-8. A null text counts as empty. Texts of less than ``window`` bytes stay whole, as do rows without repeats.
     """
 
     def compute(batch: pa.RecordBatch):
         for text, spans in zip(utf8(batch.column("text")), batch.column("spans").to_pylist(), strict=True):
-            yield without(text or b"", spans)
+            yield without(text or b"", spans, window, least_words)
 
-    joined = _with_id(docs.drop("spans", "text_id")).join(repeated_spans(docs), "text_id", "left")
+    joined = _with_id(docs.drop("spans", "text_id")).join(repeated_spans(docs, window), "text_id", "left")
     columns = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     return with_columns(joined, columns, compute, drop=("text", "text_id", "spans"))
 
 
-def remaining_documents(docs: DataFrame) -> DataFrame:
+def remaining_documents(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """``docs`` with what is left in ``text``, and its length in ``n_chars`` if there is such a column.
 
     A character of which a part was removed goes too.
     """
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = deduplicated(docs).withColumn("text", text)
+    left = deduplicated(docs, window, least_words).withColumn("text", text)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
