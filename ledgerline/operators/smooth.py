@@ -19,13 +19,12 @@ from ledgerline.schemas import HISTORY_ATTRS
 OPEN_END = dt.date(9999, 12, 31)
 
 
-def smooth_history(history: DataFrame) -> DataFrame:
-    """One version per agreement and day: neighbours adjoin, and equal neighbours are merged.
+def smooth_versions(history: DataFrame) -> DataFrame:
+    """One version per agreement and day, without keys: neighbours adjoin, and equal neighbours are merged.
 
     Of versions starting on one day the last in the order of end and attributes (NULLs last) counts. It
     holds until the next one starts, whatever its own end says; the agreement's last version keeps its end,
-    an open one becoming 9999-12-31. Versions without a start are left out. ``sk`` numbers the rows 1..N by
-    agreement and start.
+    an open one becoming 9999-12-31. Versions without a start are left out.
     """
     # Spark's largest struct has the largest first field: a leading flag puts NULLs last.
     ranked = [part for c in (TO, *HISTORY_ATTRS) for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
@@ -45,8 +44,13 @@ def smooth_history(history: DataFrame) -> DataFrame:
     )
     runs = adjoining.withColumn("_run", F.sum("_changed").over(in_time))
     merged = runs.groupBy(KEY, "_run", *HISTORY_ATTRS).agg(F.min(FROM).alias(FROM), F.max(TO).alias(TO))
+    return merged.select(*VALUE_COLUMNS)
+
+
+def smooth_history(history: DataFrame) -> DataFrame:
+    """``smooth_versions`` with ``sk``, which numbers the rows 1..N by agreement and start."""
     order = [F.col(KEY).asc_nulls_last(), F.col(FROM).asc()]
-    return dense_ordinal(merged.select(*VALUE_COLUMNS), order, name="sk").select("sk", *VALUE_COLUMNS)
+    return dense_ordinal(smooth_versions(history), order, name="sk").select("sk", *VALUE_COLUMNS)
 
 
 def _month(day: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.errors import HistoryError
 from ledgerline.operators import history
 from ledgerline.operators.diff import keyed_diff
-from ledgerline.operators.smooth import month_end_portfolio
+from ledgerline.operators.smooth import month_end_portfolio, smooth_versions
 from ledgerline.operators.smooth import smooth_history as smoothed
 from ledgerline.plans.common import save_if_absent_then_read
 from ledgerline.sources.sinks import save_table_if_absent
@@ -75,18 +75,18 @@ def union_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct versions numbered 1..N in agreement and date order."""
-    return history.surrogate_key(_history(spark, tables_dir))
+    return history.surrogate_key(_history(spark, tables_dir)).orderBy("new_sk")
 
 
 def compact_history_check_large(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The compacted history of pool agreements, a few of which hold most versions.
 
-    The rows are compared with those of ``compact_history``, keys included; any difference is a
+    The rows are compared, keys included, with those found in another way, by joins; any difference is a
     ``HistoryError``.
     """
     versions = read_table(spark, tables_dir, "dim_pool_agreement")
-    rows = history.compact_large_history(versions)
-    differing = keyed_diff(rows, history.compact_history(versions), "sk", history.VALUE_COLUMNS).take(1)
+    rows = history.compact_history(versions)
+    differing = keyed_diff(rows, history.compact_history_by_joins(versions), "sk", history.VALUE_COLUMNS).take(1)
     if differing:
         raise HistoryError(f"the two compactions of the pool agreements differ at {differing[0]}")
     return rows.orderBy("sk")
@@ -110,7 +110,7 @@ def monthly_product_portfolio(
     spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2010, 1, 31), last: dt.date = dt.date(2026, 12, 31)
 ) -> DataFrame:
     """Agreements in force, clients and average rate per product at each month end from ``first`` to ``last``."""
-    return month_end_portfolio(smoothed(_history(spark, tables_dir)), first, last)
+    return month_end_portfolio(smooth_versions(_history(spark, tables_dir)), first, last)
 
 
 _ORDER = "actual_from_dt ASC NULLS LAST, actual_to_dt ASC NULLS LAST, client_id ASC NULLS LAST, " \
