@@ -1,12 +1,12 @@
 """Incremental compaction of the agreement history.
 
-Version rows arrive in any order. The table of compacted runs is split into
-buckets by a hash of the agreement key. Each batch logs its rows (partitioned
-by bucket), recomputes the runs of every bucket it touches from the whole log
-of those buckets, and replaces exactly those bucket partitions. A bucket's
-content depends only on the log, so a retried batch writes the same rows, and
-untouched agreements keep theirs. ``sk`` is a dense 1..N number over the whole
-table that every insert shifts, so it is assigned when the table is read.
+Version rows arrive in any order. The compacted table is split into buckets of neighbouring agreement numbers,
+and each row has its place in its bucket. Each batch logs its rows by bucket, compacts every bucket it touches
+from that bucket's whole log, and replaces exactly those partitions. A bucket's content depends only on the log,
+so a retried batch writes the same rows, and untouched agreements keep theirs.
+
+``sk``, a dense 1..N number over the whole table, would change in all later rows with every insert. It is
+therefore not stored: it is the number of rows in the buckets before plus the row's place, which takes no sort.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators import history
-from ledgerline.operators.ordinal import dense_ordinal
 from ledgerline.streaming.files import EVERY_FILE, batch_folder, ensure_folder, path_exists, run_until_caught_up
 
 BUCKET = "bucket"
-RUNS = T.StructType([schemas.AGREEMENT_HISTORY[c] for c in history.VALUE_COLUMNS])
+# Agreement numbers in a bucket.
+BUCKET_WIDTH = 100_000
 
 
-def _bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _bucket_of(key: Column, width: int) -> Column:
+    """Buckets follow the order of the keys. NULL, an agreement of its own, has none."""
+    return F.floor(key / F.lit(width)).cast("bigint")
 
 
 def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,30 +37,38 @@ def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _read_log(spark: SparkSession, log_path: str, up_to_batch: int, buckets: list[int]) -> DataFrame:
+def _read_log(spark: SparkSession, log_path: str, up_to_batch: int, buckets: list[int | None]) -> DataFrame:
     full = T.StructType(
         [
             *schemas.AGREEMENT_HISTORY.fields,
             T.StructField("batch_id", T.LongType()),
-            T.StructField(BUCKET, T.IntegerType()),
+            T.StructField(BUCKET, T.LongType()),
         ]
     )
     df = spark.read.schema(full).parquet(log_path)
-    df = df.where((F.col("batch_id") <= up_to_batch) & F.col(BUCKET).isin(buckets))
+    wanted = F.col(BUCKET).isin([b for b in buckets if b is not None])
+    if None in buckets:
+        wanted = wanted | F.col(BUCKET).isNull()
+    df = df.where((F.col("batch_id") <= up_to_batch) & wanted)
     return df.select(*schemas.AGREEMENT_HISTORY.fieldNames())
 
 
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The compacted runs stored so far, without ``sk``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RUNS)
-    return spark.read.schema(RUNS).parquet(path)
+def _numbered_sql(path: str) -> str:
+    columns = ", ".join(history.VALUE_COLUMNS)
+    return f"""
+        SELECT CAST(earlier + place AS BIGINT) AS sk, {columns}
+        FROM parquet.`{path}` AS runs JOIN (
+            SELECT {BUCKET}, COALESCE(SUM(COUNT(*)) OVER (
+                ORDER BY {BUCKET} NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+            FROM parquet.`{path}` GROUP BY {BUCKET}
+        ) AS sizes ON runs.{BUCKET} <=> sizes.{BUCKET}"""
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     """The compacted table with ``sk`` numbered 1..N in agreement, start, end and attribute order."""
-    runs = read_runs(spark, path)
-    return dense_ordinal(runs, history.output_order(), name="sk").select(*schemas.AGREEMENT_HISTORY.fieldNames())
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.AGREEMENT_HISTORY)
+    return spark.sql(_numbered_sql(path))
 
 
 def compact_history_stream(
@@ -68,31 +77,38 @@ def compact_history_stream(
     log_path: str,
     compacted_path: str,
     checkpoint: str,
-    buckets: int = 64,
+    table: str | None = None,
+    bucket_width: int = BUCKET_WIDTH,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the compacted runs at ``compacted_path`` current as version rows arrive under ``source``.
+    """Keep the compacted rows at ``compacted_path`` current as version rows arrive under ``source``.
 
-    ``buckets`` sets how finely the table is split: a batch rewrites only the
-    buckets of the agreements it touches, so more buckets mean smaller
-    rewrites and more files.
+    ``table`` names a view that always shows the current rows with their ``sk``. It is created with the first batch.
+    ``bucket_width`` sets how finely the table is split: a batch rewrites only the buckets of the agreements it
+    touches, so narrower buckets mean smaller rewrites and more files.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
+        tagged = batch.withColumn(BUCKET, _bucket_of(F.col(history.KEY), bucket_width))
         tagged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(log_path, batch_id))
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        runs = history.merge_runs(_read_log(spark, log_path, batch_id, touched))
+        runs = history.compact_history(_read_log(spark, log_path, batch_id, touched))
+        runs = runs.withColumn(BUCKET, _bucket_of(F.col(history.KEY), bucket_width))
+        # Numbers follow the buckets, so a row's place is its distance from its bucket's lowest number.
+        firsts = runs.groupBy(F.col(BUCKET).alias("_of")).agg(F.min("sk").alias("_first"))
+        placed = runs.join(F.broadcast(firsts), F.col(BUCKET).eqNullSafe(F.col("_of")))
         (
-            runs.withColumn(BUCKET, _bucket_of(F.col(history.KEY), buckets))
+            placed.select(*history.VALUE_COLUMNS, (F.col("sk") - F.col("_first") + 1).alias("place"), BUCKET)
             .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(compacted_path)
         )
+        if table:
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS {_numbered_sql(compacted_path)}")
 
     return run_until_caught_up(history_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)

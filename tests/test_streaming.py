@@ -43,18 +43,34 @@ def test_rolling_and_daily_counts_with_late_rows_and_replays(spark, scratch):
 def test_incremental_compaction_equals_batch(spark, scratch):
     rng = random.Random(4)
     rows = []
-    for agr in range(6):
+    for agr in (-7, 0, 3, 9, 10, 25, None):
         start = dt.date(2020, 1, 1)
         for v in range(rng.randrange(1, 8)):
             end = start + dt.timedelta(days=rng.randrange(1, 30))
             rows.append((len(rows) + 1, agr, start, end, 1, rng.choice([1, 2]), Decimal("3.5")))
             start = end + dt.timedelta(days=1)
     rng.shuffle(rows)
-    for i, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2:], rows[:5]]):
+    assert collect(history_streams.read_compacted(spark, f"{scratch}/c")) == []
+    spark.sql(f"CREATE DATABASE stream LOCATION '{scratch}/db'")
+    half = len(rows) // 2
+    for i, (part, seen) in enumerate([(rows[:half], half), (rows[half:], len(rows)), (rows[:5], len(rows))]):
         history_df(spark, part).write.parquet(f"{scratch}/in/wave-{i}")
-        history_streams.compact_history_stream(spark, f"{scratch}/in", f"{scratch}/log", f"{scratch}/c", f"{scratch}/ck")
-    got = collect(history_streams.read_compacted(spark, f"{scratch}/c").orderBy("sk"))
-    assert got == collect(history.compact_history(history_df(spark, rows)))
+        history_streams.compact_history_stream(
+            spark, f"{scratch}/in", f"{scratch}/log", f"{scratch}/c", f"{scratch}/ck", table="stream.compacted", bucket_width=10
+        )
+        expected = collect(history.compact_history(history_df(spark, rows[:seen])), ["sk"])
+        assert collect(spark.table("stream.compacted"), ["sk"]) == expected == collect(history_streams.read_compacted(spark, f"{scratch}/c"), ["sk"])
+
+
+def test_a_batch_of_versions_rewrites_only_its_buckets(spark, scratch):
+    def deliver(name, agreement):
+        version = (1, agreement, dt.date(2020, 1, 1), dt.date(2020, 1, 9), 1, 1, Decimal("3.5"))
+        history_df(spark, [version]).write.parquet(f"{scratch}/in/{name}")
+        history_streams.compact_history_stream(spark, f"{scratch}/in", f"{scratch}/log", f"{scratch}/c", f"{scratch}/ck", bucket_width=10)
+        return {folder: os.listdir(f"{scratch}/c/{folder}") for folder in os.listdir(f"{scratch}/c") if "=" in folder}
+
+    before, after = deliver("first", 5), deliver("second", 12)
+    assert set(after) == {"bucket=0", "bucket=1"} and after["bucket=0"] == before["bucket=0"]
 
 
 def test_loading_files_twice_adds_nothing(spark, scratch):
