@@ -54,10 +54,10 @@ def lookback_sum(daily: DataFrame, days: int = 7) -> DataFrame:
 
 def daily_join_back(rows: DataFrame, daily: DataFrame, value: str = "cnt_daily") -> DataFrame:
     """Attach the user-day value to each row by an equi-join on user and day."""
-    return _join_by_day(rows, daily.select("user_id", "date", value), "inner").select(*FEATURE_KEY, value)
+    return join_by_day(rows, daily.select("user_id", "date", value), "inner").select(*FEATURE_KEY, value)
 
 
-def _join_by_day(rows: DataFrame, daily: DataFrame, how: str) -> DataFrame:
+def join_by_day(rows: DataFrame, daily: DataFrame, how: str) -> DataFrame:
     """``rows`` joined to the other columns of ``daily``, which has one row per user and day.
 
     The day is matched by its number. ``daily`` is mostly grouped by user and date already, and joining on
@@ -91,23 +91,12 @@ def rolling_transaction_count(transactions: DataFrame, days: int = 7, ordered: b
 def lookback_range_join(daily: DataFrame, days: int = 7) -> DataFrame:
     """Each user-day with every earlier day of the user at most ``days`` back.
 
-    Written as an equi-join on ``(user_id, prior_date)`` after listing each
-    day's ``days`` candidate dates, so no user's days are compared pairwise. A
-    user-day without an earlier day gives one row with NULL ``prior_date``.
+    A window gathers the at most ``days`` earlier rows of each user-day. One without any gives a row with NULL
+    ``prior_date``.
     """
-    candidates = daily.select(
-        "user_id",
-        "date",
-        F.explode(F.sequence(F.date_sub("date", days), F.date_sub("date", 1))).alias("prior_date"),
-    )
-    prior = daily.select("user_id", F.col("date").alias("prior_date"), F.col("cnt_daily").alias("prior_cnt"))
-    matched = candidates.join(prior, ["user_id", "prior_date"], "inner").select(
-        "user_id", "date", "prior_date", "prior_cnt"
-    )
-    lonely = daily.select("user_id", "date").join(
-        matched.select("user_id", "date"), ["user_id", "date"], "left_anti"
-    ).select("user_id", "date", F.lit(None).cast("date").alias("prior_date"), F.lit(None).cast("bigint").alias("prior_cnt"))
-    return matched.unionByName(lonely)
+    row = F.struct(F.col("date").alias("prior_date"), F.col("cnt_daily").alias("prior_cnt"))
+    gathered = daily.select("user_id", "date", F.collect_list(row).over(_lookback_window(days)).alias("_earlier"))
+    return gathered.select("user_id", "date", F.inline_outer("_earlier"))
 
 
 def lookback_distinct_count(transactions: DataFrame, days: int = 7) -> DataFrame:
@@ -144,7 +133,7 @@ def lookback_distinct_count(transactions: DataFrame, days: int = 7) -> DataFrame
     corrected = totals.join(overlap, ["user_id", "date"], "left").select(
         "user_id", "date", (F.col("total") - F.coalesce(F.col("_pairs"), F.lit(0))).cast("bigint").alias("total")
     )
-    features = _join_by_day(rows, corrected, "left").select(
+    features = join_by_day(rows, corrected, "left").select(
         *FEATURE_KEY, F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")
     )
     return order_features(features)

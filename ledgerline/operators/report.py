@@ -115,19 +115,24 @@ def category_report_inner_join(transactions: DataFrame, users: DataFrame, descen
     return order_report(report_from_totals(kept, multiplicity="_rows"), descending)
 
 
-def approx_category_report(transactions: DataFrame, active: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """The semi-join report with a HyperLogLog++ estimate of distinct users per category.
+def category_sketches(transactions: DataFrame, active: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per category and month, the exact amount and a sketch of the distinct users, for kept transactions.
 
-    Transactions are first summed per category and user, so a hot user is a few rows when the active
-    users are joined. ``relative_sd`` is the sketch's target relative error.
+    Sketches of any months and of separate deliveries can be merged later without reading transactions again.
+    Each task reduces its rows to one sketch per group, so no ids are shuffled to count them. With
+    ``2 ** log2_buckets`` buckets a count is off by about ``1 / 2 ** (log2_buckets / 2)``, small ones by far less.
     """
-    totals = user_category_totals(transactions.where(~F.col("is_blocked")))
-    report = (
-        totals.join(active.select("user_id").distinct(), "user_id")
-        .groupBy(CATEGORY)
-        .agg(
-            F.sum("_amount").cast("bigint").alias("sum_amount"),
-            F.approx_count_distinct("user_id", relative_sd).cast("double").alias("num_users_approx"),
-        )
+    kept = transactions.where(~F.col("is_blocked")).join(active.select("user_id").distinct(), "user_id", "left_semi")
+    return kept.groupBy(CATEGORY, F.trunc("date", "MM").alias("month")).agg(
+        F.sum(F.col("transaction_amount").cast("bigint")).alias("sum_amount"),
+        F.hll_sketch_agg("user_id", F.lit(log2_buckets)).alias("users"),
+    )
+
+
+def report_from_sketches(sketches: DataFrame) -> DataFrame:
+    """The category report with ``num_users_approx``, merged from rows of ``category_sketches``."""
+    merged = sketches.groupBy(CATEGORY).agg(
+        F.sum("sum_amount").cast("bigint").alias("sum_amount"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("num_users_approx"),
     )
-    return order_report(report)
+    return order_report(merged)

@@ -38,7 +38,7 @@ def category_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed report with an approximate distinct-user count, for very large inputs."""
     users, txs = _inputs(spark, tables_dir)
-    return report.approx_category_report(txs, report.active_users(users))
+    return report.report_from_sketches(report.category_sketches(txs, report.active_users(users)))
 
 
 def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Incremental daily distinct counts and rolling transaction counts."""
+"""Incremental daily distinct counts and rolling transaction counts.
 
-from __future__ import annotations
+Rows that arrived before are recognised by the stream's own state, one key at a time. New rows are appended, and
+so is what they add to the counts (``streaming.changes``). The work of a batch therefore follows its own size,
+not that of what is already there, whatever days its rows are from.
+"""
 
-import datetime as dt
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,114 +13,75 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators import features
-from ledgerline.streaming.files import EVERY_FILE, run_until_caught_up
-from ledgerline.streaming.files import ensure_folder
-from ledgerline.streaming.tables import (
-    log_new_rows,
-    months_in,
-    read_log,
-    read_month_partitioned,
-    replace_month_partitions,
-)
-
-KEY = ["transaction_id", "user_id", "date"]
+from ledgerline.streaming.changes import add_changes, read_counts
+from ledgerline.streaming.files import EVERY_FILE, ensure_folder, read_batches, run_until_caught_up, write_batch
+
+KEY = features.FEATURE_KEY
 KEY_SCHEMA = T.StructType([schemas.TRANSACTIONS[c] for c in KEY])
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("cnt_daily", T.LongType()),
-    ]
-)
+DAILY_SCHEMA = T.StructType([*[schemas.TRANSACTIONS[c] for c in ("user_id", "date")], T.StructField("cnt_daily", T.LongType())])
 
 
-def transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed transaction rows arriving as Parquet files under ``source``."""
+def new_transactions(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the distinct feature keys in the Parquet files that arrive under ``source``, each once for good."""
     ensure_folder(spark, source)
     reader = spark.readStream.schema(schemas.TRANSACTIONS).options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def _month_start(d: dt.date) -> dt.date:
-    return d.replace(day=1)
-
-
-def _next_month(d: dt.date) -> dt.date:
-    return (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-
-
-def _months_changed_by(month: dt.date, days: int) -> set[dt.date]:
-    """Months holding a day that new rows of ``month`` can change: up to ``days`` days after it ends."""
-    last_day = _next_month(month) - dt.timedelta(days=1)
-    return {month} | {_month_start(last_day + dt.timedelta(days=i)) for i in range(1, days + 1)}
+    return reader.parquet(source).select(*KEY).dropDuplicates(KEY)
 
 
 def daily_counts_stream(
     spark: SparkSession,
     source: str,
-    log_path: str,
     daily_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep ``daily_path`` (distinct ids per user and day, partitioned by day) current.
+    """Keep the distinct ids per user and day under ``daily_path`` current.
 
-    Late rows are never dropped; an id arriving again for the same user and
-    day is logged once, so it is counted once. NULL users and days are values.
+    Late rows are never dropped, and an id arriving again for the same user and day is counted once. NULL users
+    and days are values.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = log_new_rows(spark, batch.select(*KEY), log_path, KEY, batch_id)
-        touched = months_in(new)
-        if not touched:
-            return
-        rows = read_log(spark, log_path, KEY_SCHEMA, months=touched)
-        replace_month_partitions(features.daily_counts_of_rows(rows).select(*DAILY_SCHEMA.fieldNames()), daily_path)
-
-    stream = transaction_stream(spark, source, max_files_per_trigger)
-    return run_until_caught_up(stream, handle, checkpoint, available_now)
+        add_changes(spark, features.daily_counts_of_rows(batch), daily_path, batch_id, DAILY_SCHEMA)
+
+    return run_until_caught_up(new_transactions(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    return read_month_partitioned(spark, daily_path, DAILY_SCHEMA)
+    return read_counts(spark, daily_path, DAILY_SCHEMA)
 
 
 def rolling_count_stream(
     spark: SparkSession,
     source: str,
-    log_path: str,
     feature_path: str,
     checkpoint: str,
     days: int = 7,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the rolling-count feature table at ``feature_path`` current as transactions arrive.
+    """Keep the rolling-count features under ``feature_path`` current as transactions arrive.
 
-    A new row on day ``d`` changes its own day and the ``days`` days after
-    it; the month partitions holding those days are recomputed from the log
-    (reading the ``days`` days before each month as well) and replaced.
+    A new row adds 1 to its user's count on each of the ``days`` days after its own.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(*KEY).where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-        new = log_new_rows(spark, keyed, log_path, KEY, batch_id)
-        first_days = [m for m in months_in(new) if m is not None]
-        if not first_days:
-            return
-        changed = sorted(set().union(*[_months_changed_by(m, days) for m in first_days]))
-        needed = sorted({_month_start(m - dt.timedelta(days=i)) for m in changed for i in range(days + 1)})
-        rows = read_log(spark, log_path, KEY_SCHEMA, months=needed)
-        feats = features.rolling_transaction_count(rows, days=days, ordered=False)
-        changed_rows = feats.where(F.trunc("date", "MM").isin(changed))
-        replace_month_partitions(changed_rows.select(*schemas.FEATURES.fieldNames()), feature_path)
-
-    stream = transaction_stream(spark, source, max_files_per_trigger)
+        write_batch(batch, f"{feature_path}/rows", batch_id)
+        # Read back from the batch's own folder, so that the stream's state is consulted once.
+        rows = spark.read.schema(KEY_SCHEMA).parquet(f"{feature_path}/rows/batch_id={batch_id}")
+        later = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days)))
+        changes = features.daily_counts_of_rows(rows).select("user_id", later.alias("date"), "cnt_daily")
+        add_changes(spark, changes, f"{feature_path}/counts", batch_id, DAILY_SCHEMA)
+
+    stream = new_transactions(spark, source, max_files_per_trigger).where("user_id is not null and date is not null")
     return run_until_caught_up(stream, handle, checkpoint, available_now)
 
 
 def read_features(spark: SparkSession, feature_path: str) -> DataFrame:
-    return features.order_features(read_month_partitioned(spark, feature_path, schemas.FEATURES))
+    """Every distinct transaction with its rolling count as of all batches so far."""
+    counts = read_counts(spark, f"{feature_path}/counts", DAILY_SCHEMA)
+    joined = features.join_by_day(read_batches(spark, f"{feature_path}/rows", KEY_SCHEMA), counts, "left")
+    return features.order_features(joined.select(*KEY, F.coalesce("cnt_daily", F.lit(0)).alias("total")))

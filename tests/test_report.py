@@ -202,12 +202,17 @@ def test_distinct_users_and_sums_per_category(spark):
     assert collect(report.sum_by_category(df), ["transaction_category_id"]) == [(None, None), (2, 10)]
 
 
-def test_approximate_count_is_close(spark):
-    users = [(u(i), True) for i in range(3000)]
-    txs = [(t(i), day(1), u(i), False, 1, i % 3) for i in range(3000)]
-    rows = collect(report.approx_category_report(transactions_df(spark, txs), report.active_users(users_df(spark, users))))
-    for _category, total, approx in rows:
-        assert abs(approx - total) <= 0.05 * total
+def test_approximate_counts_are_close_and_merge(spark):
+    users = [(u(i), i % 10 > 0) for i in range(5000)]
+    sizes = {0: 5000, 1: 300, 2: 3, None: 40}
+    txs = [(t(i), day(1, 1 + i % 3), u(i), i % 7 == 0, i, category) for category, n in sizes.items() for i in range(n)]
+    active = report.active_users(users_df(spark, users))
+    exact = collect(report.category_report(transactions_df(spark, txs), active))
+    parts = [report.category_sketches(transactions_df(spark, part), active) for part in (txs[:2000], txs[1000:])]
+    for rows in (report.category_sketches(transactions_df(spark, txs), active), parts[0].unionByName(parts[1])):
+        found = collect(report.report_from_sketches(rows))
+        assert [r[0] for r in found] == [r[0] for r in exact] and all(abs(f[2] - e[2]) <= 0.05 * e[2] for f, e in zip(found, exact, strict=True))
+    assert [r[:2] for r in collect(report.report_from_sketches(report.category_sketches(transactions_df(spark, txs), active)))] == [r[:2] for r in exact]
 
 
 def test_report_plan_has_no_python_udf(spark):

@@ -4,15 +4,18 @@ import datetime as dt
 import os
 import random
 import time
+from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from ledgerline.operators import features, history
 from ledgerline.plans import ingest_jobs
+from ledgerline.streaming import changes
 from ledgerline.streaming import features as feature_streams
 from ledgerline.streaming import history as history_streams
 from ledgerline.streaming import ingest
 from ledgerline.streaming import report as report_streams
-from ledgerline.streaming.tables import replace_month_partitions
 from tests.helpers import collect, history_df, t, transactions_df, u, write_export
 
 TX_HEADER = "transaction_id,date,user_id,is_blocked,transaction_amount,transaction_category_id"
@@ -29,15 +32,32 @@ def _rows(seed, n=200):
 
 def test_rolling_and_daily_counts_with_late_rows_and_replays(spark, scratch):
     rows = _rows(1)
+    rows += [(None, *rows[0][1:]), (t(1), None, *rows[1][2:]), (t(2), rows[2][1], None, *rows[2][3:])]
     waves = [rows[100:], rows[:100], rows[:30]]
     for i, wave in enumerate(waves):
         transactions_df(spark, wave).write.parquet(f"{scratch}/in/wave-{i}")
-        feature_streams.rolling_count_stream(spark, f"{scratch}/in", f"{scratch}/log", f"{scratch}/f", f"{scratch}/ck")
-        feature_streams.daily_counts_stream(spark, f"{scratch}/in", f"{scratch}/log2", f"{scratch}/d", f"{scratch}/ck2")
+        feature_streams.rolling_count_stream(spark, f"{scratch}/in", f"{scratch}/f", f"{scratch}/ck")
+        feature_streams.daily_counts_stream(spark, f"{scratch}/in", f"{scratch}/d", f"{scratch}/ck2")
     batch = features.rolling_transaction_count(transactions_df(spark, rows))
     assert collect(feature_streams.read_features(spark, f"{scratch}/f")) == collect(batch)
     daily = features.daily_distinct_counts(transactions_df(spark, rows))
-    assert sorted(collect(feature_streams.read_daily(spark, f"{scratch}/d"))) == sorted(collect(daily))
+    assert Counter(collect(feature_streams.read_daily(spark, f"{scratch}/d"))) == Counter(collect(daily))
+
+
+def test_merged_changes_give_the_same_counts(spark, scratch, monkeypatch):
+    """Made-up batches, merged three at a time; a merged set that was never completed is read by its parts."""
+    monkeypatch.setattr(changes, "MERGED", 3)
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
+    total = Counter()
+    assert changes.read_counts(spark, f"{scratch}/log", schema).count() == 0
+    for batch in range(11):
+        added = [(None if i == 0 else f"k{i % (batch + 2)}", i + batch) for i in range(5)] if batch != 4 else []
+        changes.add_changes(spark, spark.createDataFrame(added, schema), f"{scratch}/log", batch, schema)
+        for key, n in added:
+            total[key] += n
+        assert dict(map(tuple, changes.read_counts(spark, f"{scratch}/log", schema).collect())) == dict(total)
+    os.remove(f"{scratch}/log/level=2/batch_id=8/_SUCCESS")
+    assert dict(map(tuple, changes.read_counts(spark, f"{scratch}/log", schema).collect())) == dict(total)
 
 
 def test_incremental_compaction_equals_batch(spark, scratch):
@@ -112,16 +132,3 @@ def test_late_and_redelivered_files(spark, scratch):
     assert deliver("late.csv", f"{u(2)},1", 10).count() == 2
     assert deliver("late.csv", f"{u(2)},1", 9).count() == 2
     assert {r.user_id for r in deliver("later.csv", f"{u(3)},0", 400).collect()} == {u(1), u(2), u(3)}
-
-
-def test_large_month_is_written_by_several_tasks(spark, scratch):
-    rows = spark.range(200_000).selectExpr("uuid() as transaction_id", "uuid() as user_id", "date'2021-03-05' as date")
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    try:
-        spark.conf.set(size, "1m")
-        replace_month_partitions(rows, f"{scratch}/months")
-    finally:
-        spark.conf.set(size, before)
-    (month,) = [d for d in os.listdir(f"{scratch}/months") if d.startswith("month=")]
-    assert len([f for f in os.listdir(f"{scratch}/months/{month}") if f.endswith(".parquet")]) > 1
