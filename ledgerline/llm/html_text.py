@@ -29,13 +29,15 @@ TOKEN = re.compile(
     re.DOTALL,
 )
 NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-# Words in an element's class, id or role that mark what isn't part of the article.
+# Names in an element's class, id or role that mark what isn't part of the article, whole or between hyphens.
 NOT_ARTICLE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|dialog"
-    r"|newsletter|subscribe|subscription|sidebar|side-?bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer"
-    r"|contentinfo|site-header|page-header|masthead|comments?|comment-\w+|disqus|replies|respond|related|share|sharing|social|widget|search)(?![a-z])",
+    r"(?:[a-z0-9]+[-_]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|dialog"
+    r"|newsletter|subscribe|subscription|sidebar|side[-_]bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer"
+    r"|contentinfo|site[-_]header|page[-_]header|masthead|comments?|disqus|replies|respond|related|share|sharing|social|widget|search)(?:[-_]+[a-z0-9]+)*",
     re.IGNORECASE,
 )
+# Names like these say what a page has or is about, not what the element is.
+ABOUT = re.compile(r"(?:\w+[-_])*?(?:no|with|without|has)[-_]|(?:is|tag|category|topic|type|format|layout)[-_]", re.IGNORECASE)
 LEFT_OUT = frozenset("nav header footer aside form noscript template iframe object svg canvas button select dialog menu head audio video".split())
 RAW = frozenset("script style title textarea xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +45,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 MAIN = ("article", "main")
+# An article within an element that is left out for its name: the page's article if there is no other.
+HELD = "held"
 
 
 class Element:
@@ -52,13 +56,19 @@ class Element:
         self.tag, self.start, self.hidden, self.main, self.first_block = tag, start, hidden, main, first_block
 
 
+def _named(rest: str) -> bool:
+    """Whether an element's attributes name a part of the page that isn't the article."""
+    names = (name for m in NAMED.finditer(rest) for name in m[1].strip("\"'").split())
+    return any(NOT_ARTICLE.fullmatch(name) and not ABOUT.match(name) for name in names)
+
+
 def _hidden(tag: str, rest: str, within: Element) -> str:
     """Why an element is left out: its own or an outer element's kind, or nothing."""
-    if within.hidden and not (within.hidden == "form" and tag in MAIN):
+    if within.hidden and not (tag in MAIN and not within.main and within.hidden in ("form", "named")):
         return within.hidden
     if tag in LEFT_OUT and not (tag == "header" and within.main):
         return tag
-    if "=" in rest and tag not in ("html", "body") and any(NOT_ARTICLE.search(m[1]) for m in NAMED.finditer(rest)):
+    if "=" in rest and tag not in ("html", "body") and _named(rest):
         return "named"
     return ""
 
@@ -118,7 +128,8 @@ def parse(html: str) -> tuple[list[tuple[str, str]], list[tuple[int, int, int]]]
         outer = stack[-1]
         hidden = _hidden(tag, token["rest"], outer)
         if tag not in INLINE or hidden:
-            stack.append(Element(tag, token.start(), hidden, tag if tag in MAIN else outer.main, len(blocks)))
+            main = outer.main if tag not in MAIN else HELD if outer.hidden == "named" or outer.main == HELD else tag
+            stack.append(Element(tag, token.start(), hidden, main, len(blocks)))
     flush()
     close(1, len(html))
     return blocks, elements
@@ -131,7 +142,7 @@ def main_blocks(html: str, template: frozenset[int] = frozenset()) -> tuple[list
     """
     blocks, elements = parse(html)
     kinds = {kind for _, kind in blocks}
-    wanted = next((kind for kind in MAIN if kind in kinds), "")
+    wanted = next((kind for kind in (*MAIN, HELD) if kind in kinds), "")
     kept = [not wanted or kind == wanted for _, kind in blocks]
     hashes = {code for code, first, _ in elements if kept[first]}
     for code, first, last in elements:
@@ -148,25 +159,34 @@ def with_host(pages: DataFrame) -> DataFrame:
 def templates(pages: DataFrame, min_articles: int = MIN_ARTICLES, min_share: float = MIN_SHARE) -> DataFrame:
     """``_host`` and ``_template``, the hashes of the elements that belong to its template; hosts with none are left out.
 
+    Articles count once with their edited copies, if any of their elements is in ``min_articles`` articles or more.
     A host's list is at most ``1 / min_share`` times as long as the mean number of elements on its pages.
     """
 
-    def compute(batch: pa.RecordBatch):
-        for html in utf8(batch.column("html")):
-            blocks, hashes = main_blocks((html or b"").decode("utf-8", "replace"))
-            text = "\n".join(blocks).encode("utf-8", "replace")
-            yield xxh3_64_intdigest(text) >> 1, hashes, text.decode()
-
-    columns = "article bigint, elements array<bigint>, text string"
-    found = with_columns(with_host(pages).select("_host", "html"), columns, compute, drop=("html",)).filter("size(elements) > 0")
-    articles = saved(found.groupBy("_host", "article").agg(F.first("elements").alias("elements"), F.first("text").alias("text")), "articles")
-    # Only hosts on which some element recurs can have a template.
-    often = articles.select("_host", F.explode("elements").alias("element")).groupBy("_host", "element").agg(F.count(F.lit(1)).alias("times"))
-    hosts = saved(often.filter(F.col("times") >= min_articles).select("_host").distinct(), "hosts")
-    articles = articles.join(hosts, "_host")
-    groups = near_duplicates(articles.select(F.col("article").alias("doc_id"), "text"))
-    groups = saved(groups.select(F.col("doc_id").alias("article"), F.col("component_id").alias("group")).distinct(), "groups")
-    articles = saved(articles.drop("text").join(groups, "article"), "articles")
+    def parsed(some: DataFrame, with_text: bool) -> DataFrame:
+        """A row for each different article of a host: its elements or its text."""
+
+        def compute(batch: pa.RecordBatch):
+            for html in utf8(batch.column("html")):
+                blocks, hashes = main_blocks((html or b"").decode("utf-8", "replace"))
+                text = "\n".join(blocks).encode("utf-8", "replace")
+                yield xxh3_64_intdigest(text) >> 1, text.decode() if with_text else hashes
+
+        what = "text string" if with_text else "elements array<bigint>"
+        return with_columns(some.select("_host", "html"), f"article bigint, {what}", compute, drop=("html",))
+
+    pages = with_host(pages)
+    found = parsed(pages, with_text=False).filter("size(elements) > 0")
+    articles = saved(found.groupBy("_host", "article").agg(F.first("elements").alias("elements")), "articles")
+    single = articles.select("_host", "article", F.explode("elements").alias("element"))
+    often = single.groupBy("_host", "element").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= min_articles)
+    # Copies matter only where an element recurs. Only the texts of these articles are compared.
+    doubtful = saved(single.join(saved(often, "often"), ["_host", "element"]).select("_host", "article").distinct(), "doubtful")
+    texts = parsed(pages.join(doubtful.select("_host").distinct(), "_host", "left_semi"), with_text=True)
+    texts = texts.join(doubtful.select("article").distinct(), "article", "left_semi").select(F.col("article").alias("doc_id"), "text")
+    groups = near_duplicates(saved(texts.dropDuplicates(["doc_id"]), "texts"))
+    groups = saved(groups.select(F.col("doc_id").alias("article"), F.col("component_id").alias("group")), "groups")
+    articles = saved(articles.join(groups, "article", "left").withColumn("group", F.coalesce("group", "article")), "articles")
     sizes = articles.groupBy("_host").agg(F.countDistinct("group").alias("articles")).filter(F.col("articles") >= min_articles)
     recurring = (
         articles.select("_host", "group", F.explode("elements").alias("element"))

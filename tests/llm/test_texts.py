@@ -127,6 +127,33 @@ def test_main_text_of_a_page():
     assert html_text.main_blocks("just text <b")[0] == ["just text"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content with-sidebar"><article><p>Story</p></article></div>',
+        '<div id="main" class="no-sidebar page-with-menu"><p>Story</p></div><div class="post-navigation wide">Home</div>',
+        '<article class="post tag-search category-social"><p>Story</p></article><div class="related"><article>Teaser</article></div>',
+        '<div class="banner"><div><main><p>Story</p></main></div>Win!</div><p id="cookie_notice">Accept</p>',
+        '<p>Story</p><div class="sidebar-left">Links</div><div role="search">Find</div><ul class="comment-list"><li>Nice</ul>',
+    ],
+)
+def test_articles_stay_whatever_the_names_around_them(page):
+    assert html_text.main_blocks(page)[0] == ["Story"]
+
+
+def test_unmarked_menus_are_removed_from_a_host_with_copies(spark):
+    """Made-up host: 15 articles and 15 edited copies of one, all within the same unmarked menu and footer."""
+    def page(words):
+        return f"<div><ul><li>Home</li><li>News</li></ul></div><p>{words}</p><p>{words[::-1]}</p><div>All rights reserved</div>"
+
+    copied = words(99, 200, 5000)
+    own = [" ".join(words(i, 60, 5000)) for i in range(15)] + [" ".join([*copied[: 10 * i], f"edit{i}", *copied[10 * i :]]) for i in range(15)]
+    rows = [(i, f"http://Plain.example/{i}", page(text), f"{text}\n{text[::-1]}", "x") for i, text in enumerate(own)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, expected string, text string")
+    assert html_text.extracted(pages).filter("text != expected").count() == 0
+    assert html_text.extracted(pages.limit(0)).count() == 0
+
+
 def test_templates_are_removed_but_copied_articles_stay(spark):
     article = lambda i: f"<article><p>story {i} of its own</p><div>Follow us everywhere</div></article>"
     rows = [(i, f"http://a.example/{i}", article(i)) for i in range(12)] + [(100 + i, f"http://b.example/{i}", article(7)) for i in range(30)]
