@@ -8,8 +8,9 @@ Neighbouring windows mostly share their anchor and form a run; the text under a
 2. Where different strings share an anchor, they may still have windows in common: at the ends of shared
    passages and around edits. They are brought together by anchor and matched with a run-length
    compressed index of their text.
-3. An anchor with very many different strings would need an index of unbounded size. Its windows are
-   counted one by one, which spreads over all tasks.
+3. An anchor with very many different strings, as in a common phrase, would need an index of unbounded size.
+   Equal windows also agree in half a window's text before or after the anchor, and few strings do. So these
+   are brought together by that. What is common even then is counted window by window, which spreads over all tasks.
 
 The result is exact and does not depend on which way a string takes.
 """
@@ -114,6 +115,20 @@ def indexed(strings: DataFrame, window: int = WINDOW) -> DataFrame:
     return together.mapInArrow(run, "text_id binary, first int, last int")
 
 
+def with_contexts(strings: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``strings`` plus ``contexts``, hashes of the anchor with half a window's text after it or before it, and ``looped``."""
+    half = (window - ANCHOR_BYTES) // 2
+
+    def compute(batch: pa.RecordBatch):
+        for string, anchor in zip(batch.column("string").to_pylist(), batch.column("anchor").to_pylist(), strict=True):
+            places = np.flatnonzero(_anchor_hashes(string) == np.uint64(anchor + 2**63)).tolist()
+            sides = {b">" + string[p : p + ANCHOR_BYTES + half] for p in places if p + ANCHOR_BYTES + half <= len(string)}
+            sides |= {b"<" + string[p - half : p + ANCHOR_BYTES] for p in places if p >= half}
+            yield [xxh3_64_intdigest(side) - 2**63 for side in sides], len(places) > 1
+
+    return with_columns(strings, "contexts array<bigint>, looped boolean", compute)
+
+
 def counted(strings: DataFrame, window: int = WINDOW) -> DataFrame:
     """The same as ``indexed``, by counting each window."""
 
@@ -167,11 +182,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     compared = with_columns(sources, f"cut array<struct<{piece}>>", cut, drop=("text", "pieces", "doc_id")).select("text_id", F.inline("cut"))
     compared = saved(compared, "compared")
     few = F.col("strings") <= MOST_STRINGS
+    phrases = saved(with_contexts(compared.filter(~few).drop("strings"), window), "phrases")
+    contexts = phrases.select("text_id", "start", "looped", F.explode("contexts").alias("context"))
+    shared = contexts.groupBy("context").agg(F.count(F.lit(1)).alias("strings"), F.max("looped").alias("any_looped")).filter("strings > 1 or any_looped")
+    wanted = saved(contexts.join(shared, "context").select("text_id", "start", F.col("context").alias("anchor"), "strings"), "contexts")
+    close = phrases.select("text_id", "start", "digest", "string").join(wanted.filter(few), ["text_id", "start"])
+    common = phrases.drop("contexts", "looped").join(wanted.filter(~few), ["text_id", "start"], "left_semi")
     throughout = runs.join(strings.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"])
     spans = (
         throughout.select("text_id", F.col("start").alias("first"), (F.col("start") + F.col("windows")).alias("last"))
         .unionByName(indexed(compared.filter(few), window))
-        .unionByName(counted(compared.filter(~few), window))
+        .unionByName(indexed(close, window))
+        .unionByName(counted(common, window))
     )
     return spans.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
