@@ -3,6 +3,7 @@
 import random
 
 from ledgerline.operators import features
+from ledgerline.operators.diff import bag_diff
 from tests.helpers import collect, day, t, transactions_df, u
 
 
@@ -122,3 +123,10 @@ def test_output_order(spark):
     df = features.rolling_transaction_count(transactions_df(spark, rows))
     keys = [(r[1], r[2]) for r in df.collect()]
     assert keys == sorted(keys)
+
+
+def test_differences_are_listed_with_their_copies(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "n int, s string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "n int, s string")
+    assert collect(bag_diff(left, right), ["n"]) == [(1, "a", 2, 1), (3, "c", 1, 0), (4, "d", 0, 1)]
+    assert bag_diff(left, left).count() == 0
