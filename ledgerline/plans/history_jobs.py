@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.errors import HistoryError
 from ledgerline.operators import history
+from ledgerline.operators.clients import client_groups as grouped_clients
 from ledgerline.operators.diff import keyed_diff
 from ledgerline.operators.smooth import month_end_portfolio, smooth_versions
 from ledgerline.operators.smooth import smooth_history as smoothed
@@ -113,6 +114,11 @@ def monthly_product_portfolio(
     return month_end_portfolio(smooth_versions(_history(spark, tables_dir)), first, last)
 
 
+def client_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients connected through agreements they held, directly or through other clients, as one group."""
+    return grouped_clients(_history(spark, tables_dir))
+
+
 _ORDER = "actual_from_dt ASC NULLS LAST, actual_to_dt ASC NULLS LAST, client_id ASC NULLS LAST, " \
     "product_id ASC NULLS LAST, interest_rate ASC NULLS LAST"
 
