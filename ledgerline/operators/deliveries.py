@@ -20,7 +20,7 @@ def _first_bad() -> Column:
     return F.min(F.when(F.col("error").isNotNull(), F.struct("line_no", "line", "error"))).alias("first_bad")
 
 
-def _file(lines: DataFrame, kind: str) -> DataFrame:
+def delivery_file(lines: DataFrame, kind: str) -> DataFrame:
     """One kind of file of every delivery, named by its delivery as the decoders expect."""
     return lines.where(F.col("kind") == kind).select(F.col(DELIVERY).alias("file_name"), "line_no", "line")
 
@@ -38,11 +38,11 @@ def delivery_reports(lines: DataFrame) -> DataFrame:
     checkpoint folder. A large delivery is spread over its users.
     """
     checkpoint_root(lines.sparkSession)
-    users = quality.decode_users(_file(lines, "users"), keep_line=True, skip_header=False)
+    users = quality.decode_users(delivery_file(lines, "users"), keep_line=True, skip_header=False)
     users = users.withColumnRenamed("file_name", DELIVERY).where("error is not null or is_active").checkpoint()
     active = users.where("error is null").select(DELIVERY, "user_id").distinct()
 
-    decoded = quality.transaction_values(_file(lines, "transactions")).withColumnRenamed("file_name", DELIVERY)
+    decoded = quality.transaction_values(delivery_file(lines, "transactions")).withColumnRenamed("file_name", DELIVERY)
     good = F.col("error").isNull()
     totals = (
         decoded.where(~good | ~F.col("is_blocked"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators import features
 from ledgerline.operators.diff import bag_diff
 from ledgerline.operators.ordinal import dense_ordinal
+from ledgerline.operators.training import blocked_training_rows
 from ledgerline.plans.common import save_if_absent_then_read
 from ledgerline.sources.tables import read_table
 
 FEATURE_TABLE = "transaction_features"
+TRAINING_TABLE = "blocked_training"
 
 
 def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +34,15 @@ def rolling_transaction_count(
     return features.order_features(rows)
 
 
+def blocked_training_table(spark: SparkSession, tables_dir: str, table: str | None = TRAINING_TABLE) -> DataFrame:
+    """Each transaction's outcome, blocked or not, with its user's history up to the day before.
+
+    The rows are saved as ``table`` when no such table exists; pass ``None`` to skip saving.
+    """
+    rows = blocked_training_rows(_transactions(spark, tables_dir))
+    return save_if_absent_then_read(spark, rows, table)[0] if table else rows
+
+
 def rolling_transaction_count_days(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """The rolling count with a look-back of ``days`` days, which ``window_days`` records."""
     rows = features.rolling_transaction_count(_transactions(spark, tables_dir), days=days)

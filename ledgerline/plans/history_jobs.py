@@ -114,6 +114,11 @@ def monthly_product_portfolio(
     return month_end_portfolio(smooth_versions(_history(spark, tables_dir)), first, last)
 
 
+def compacted_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old surrogate keys with the keys that replace them in the compacted history."""
+    return history.compacted_key_map(_history(spark, tables_dir))
+
+
 def client_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients connected through agreements they held, directly or through other clients, as one group."""
     return grouped_clients(_history(spark, tables_dir))

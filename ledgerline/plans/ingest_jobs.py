@@ -21,6 +21,7 @@ from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import write_single_csv
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.text_lines import number_lines, raw_lines, text_reader
+from ledgerline.streaming import deliveries
 from ledgerline.streaming.ingest import ingest_exports, read_typed_transactions, read_typed_users
 
 
@@ -248,6 +249,17 @@ def delivery_category_reports(spark: SparkSession, tables_dir: str, report_folde
     return rows
 
 
+def load_deliveries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the new deliveries of ``delivery_lines`` and return the typed transactions loaded so far.
+
+    ``root`` is the folder of the typed tables, the quarantine and the list of loads; by default a new one under
+    the checkpoint root. A delivery with a bad line is left out whole.
+    """
+    root = root or scratch_path(spark, "deliveries")
+    deliveries.load_deliveries(read_table(spark, tables_dir, "delivery_lines"), root)
+    return deliveries.read_loaded(spark, root, "transactions")
+
+
 def category_report_skip_invalid(
     spark: SparkSession,
     users_root: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import report
+from ledgerline.operators import drivers, report
 from ledgerline.operators.diff import keyed_diff
 from ledgerline.operators.ordinal import dense_ordinal
 from ledgerline.session import scratch_path
@@ -19,6 +19,11 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "users"), read_table(spark, tables_dir, "transactions")
 
 
+def report_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each category of the report, the fewest transactions that make up half of its amount."""
+    return drivers.report_drivers(read_table(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "users"))
+
+
 def category_report_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: total amount and distinct active users of non-blocked transactions.
 
