@@ -28,7 +28,10 @@ def zipf_scores(path: str) -> dict[str, float]:
     The file holds no probabilities, so they follow from the rank by Zipf's law.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+
+    def special(i):
+        return model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size()) if not special(i)]
     total = sum(1 / rank for rank in range(1, len(pieces) + 1))
     return {piece: -math.log(rank * total) for rank, piece in enumerate(pieces, 1)}

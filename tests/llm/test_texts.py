@@ -155,7 +155,9 @@ def test_unmarked_menus_are_removed_from_a_host_with_copies(spark):
 
 
 def test_templates_are_removed_but_copied_articles_stay(spark):
-    article = lambda i: f"<article><p>story {i} of its own</p><div>Follow us everywhere</div></article>"
+    def article(i):
+        return f"<article><p>story {i} of its own</p><div>Follow us everywhere</div></article>"
+
     rows = [(i, f"http://a.example/{i}", article(i)) for i in range(12)] + [(100 + i, f"http://b.example/{i}", article(7)) for i in range(30)]
     rows += [(200, None, article(1)), (201, "no address", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
