@@ -149,14 +149,14 @@ def decode_transactions(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return v.select(*cols)
 
 
-def load_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_transactions(lines: DataFrame, skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split transactions export lines into typed rows and quarantined lines.
 
     Typed rows are the lines without error. Blocked lines are kept, each field
     holding its value where it decodes by the same rules, else NULL.
     Returns ``(typed, quarantine)``.
     """
-    v = transaction_values(data_lines(lines))
+    v = transaction_values(data_lines(lines, skip_header))
     typed = v.where(F.col("error").isNull()).select(
         "file_name",
         "line_no",
@@ -170,9 +170,9 @@ def load_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine_rows(v, "transactions")
 
 
-def load_users(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_users(lines: DataFrame, skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split users export lines into typed rows and quarantined lines."""
-    d = decode_users(lines, keep_line=True)
+    d = decode_users(lines, keep_line=True, skip_header=skip_header)
     typed = d.where(F.col("error").isNull()).select("file_name", "line_no", "user_id", "is_active")
     return typed, quarantine_rows(d, "users")
 

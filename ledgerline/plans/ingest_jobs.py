@@ -43,9 +43,9 @@ def csv_numbered_lines(spark: SparkSession, users_root: str, transactions_root:
     return export_lines(spark, users_root).unionByName(export_lines(spark, transactions_root))
 
 
-def split_export_lines(lines: DataFrame, source: str, width: int = 6) -> DataFrame:
+def split_export_lines(lines: DataFrame, source: str, width: int = 6, skip_header: bool = True) -> DataFrame:
     """Data lines split by position: ``n_fields`` and ``field_1`` .. ``field_<width>`` as text."""
-    f = quality.data_lines(lines).select(
+    f = quality.data_lines(lines, skip_header).select(
         "file_name", "line_no", split_fields(strip_trailing_space(F.col("line"))).alias("_f")
     )
     return f.select(
@@ -57,10 +57,13 @@ def split_export_lines(lines: DataFrame, source: str, width: int = 6) -> DataFra
     )
 
 
-def csv_scan(spark: SparkSession, users_root: str, transactions_root: str) -> DataFrame:
-    """Data lines of both exports split into text fields by position, never typed or inferred."""
-    users = split_export_lines(export_lines(spark, users_root), "users")
-    txs = split_export_lines(export_lines(spark, transactions_root), "transactions")
+def csv_scan(spark: SparkSession, users_root: str, transactions_root: str, skip_header: bool = True) -> DataFrame:
+    """Data lines of both exports split into text fields by position, never typed or inferred.
+
+    With ``skip_header=False`` the files have no header, and their first lines are records.
+    """
+    users = split_export_lines(export_lines(spark, users_root), "users", skip_header=skip_header)
+    txs = split_export_lines(export_lines(spark, transactions_root), "transactions", skip_header=skip_header)
     return users.unionByName(txs)
 
 
@@ -300,18 +303,18 @@ def category_report_skip_invalid(
 
 
 def users_from_csv(
-    spark: SparkSession, users_root: str, table_path: str, quarantine_path: str, checkpoint: str
+    spark: SparkSession, users_root: str, table_path: str, quarantine_path: str, checkpoint: str, skip_header: bool = True
 ) -> DataFrame:
     """Load users export files not loaded before; return the whole typed users table."""
-    ingest_exports(spark, users_root, "users", table_path, quarantine_path, checkpoint)
+    ingest_exports(spark, users_root, "users", table_path, quarantine_path, checkpoint, skip_header=skip_header)
     return read_typed_users(spark, table_path)
 
 
 def transactions_from_csv(
-    spark: SparkSession, transactions_root: str, table_path: str, quarantine_path: str, checkpoint: str
+    spark: SparkSession, transactions_root: str, table_path: str, quarantine_path: str, checkpoint: str, skip_header: bool = True
 ) -> DataFrame:
     """Load transactions export files not loaded before; return the whole typed table."""
-    ingest_exports(spark, transactions_root, "transactions", table_path, quarantine_path, checkpoint)
+    ingest_exports(spark, transactions_root, "transactions", table_path, quarantine_path, checkpoint, skip_header=skip_header)
     return read_typed_transactions(spark, table_path)
 
 
@@ -322,12 +325,13 @@ def rolling_transaction_count_from_csv(
     quarantine_path: str,
     checkpoint: str,
     feature_table: str | None = None,
+    skip_header: bool = True,
 ) -> DataFrame:
     """Load new transactions files, then compute the seven-day rolling count over the loaded table.
 
     The features are saved as ``feature_table`` when given and absent.
     """
-    loaded = transactions_from_csv(spark, transactions_root, table_path, quarantine_path, checkpoint)
+    loaded = transactions_from_csv(spark, transactions_root, table_path, quarantine_path, checkpoint, skip_header)
     rows = features.rolling_transaction_count(loaded, ordered=False)
     if feature_table:
         rows, _ = save_if_absent_then_read(spark, rows, feature_table)

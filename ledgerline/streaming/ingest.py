@@ -44,17 +44,18 @@ def ingest_exports(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    skip_header: bool = True,
 ):
     """Load arriving ``kind`` ('users' or 'transactions') export files under ``root``.
 
     File names are recorded relative to ``root``. Lines without error are
     appended to ``table_path``; lines with an error, with their text and rule,
-    to ``quarantine_path``.
+    to ``quarantine_path``. With ``skip_header=False`` the files have no header, and their first lines are records.
     """
     load = _loader(kind)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = load(numbered_batch(batch, root))
+        typed, quarantine = load(numbered_batch(batch, root), skip_header)
         write_batch(typed, table_path, batch_id)
         write_batch(quarantine, quarantine_path, batch_id)
 
@@ -70,6 +71,7 @@ def violations_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    skip_header: bool = True,
 ):
     """Append the decoding violations of arriving users and transactions files to ``table_path``.
 
@@ -80,7 +82,7 @@ def violations_stream(
         load = _loader(kind)
 
         def handle(batch: DataFrame, batch_id: int, load=load, kind=kind, root=root) -> None:
-            _, quarantine = load(numbered_batch(batch, root))
+            _, quarantine = load(numbered_batch(batch, root), skip_header)
             write_batch(quarantine, table_path, batch_id, stream=f"{kind}-")
 
         stream = export_line_stream(spark, root, max_files_per_trigger)
