@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Parts of the row values that are compared by checksums; their numbers are collected, so there are at most so many.
+SLOTS = 4096
+
+
 def _all(conditions):
     return reduce(lambda a, b: a & b, conditions)
 
@@ -32,6 +36,38 @@ def bag_diff(left: DataFrame, right: DataFrame, columns: list[str] | None = None
     )
 
 
+def unequal_slots(left: DataFrame, right: DataFrame, columns: list[str]) -> list[int]:
+    """The slots of row values (see ``slot_of``) in which two bags differ, by the number and the sum of row hashes."""
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        row_hash = F.xxhash64(F.lit("row"), *_null_safe(columns)).cast("decimal(20,0)")
+        return df.select(slot_of(columns).alias("slot"), F.lit(sign).alias("n"), (row_hash if sign > 0 else -row_hash).alias("row_hash"))
+
+    sums = signed(left, 1).union(signed(right, -1)).groupBy("slot").agg(F.sum("n").alias("n"), F.sum("row_hash").alias("row_hash"))
+    return [r.slot for r in sums.where("n != 0 or row_hash != 0").select("slot").collect()]
+
+
+def _null_safe(columns: list[str]) -> list[Column]:
+    """Hash functions skip NULL, so each column is told apart from a missing one."""
+    return [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+
+
+def slot_of(columns: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*_null_safe(columns)), F.lit(SLOTS)).cast("int")
+
+
+def large_bag_diff(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """``bag_diff`` for large tables that are mostly equal and whose columns have the same types.
+
+    Rows are dealt into slots by their values, and a slot's checksums are compared first: one row a slot is
+    shuffled. Only rows in slots that differ are then compared one by one, so equal tables take no join.
+    Each side is computed a second time where there are any.
+    """
+    slots = unequal_slots(left, right, columns)
+    differ = slot_of(columns).isin(slots) if slots else F.lit(False)
+    return bag_diff(left.where(differ), right.where(differ), columns)
+
+
 def keyed_diff(left: DataFrame, right: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Keys on one side only, or whose values differ (NULL equal to NULL, also in the key).
 

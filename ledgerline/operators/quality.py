@@ -149,32 +149,27 @@ def decode_transactions(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return v.select(*cols)
 
 
-def load_transactions(lines: DataFrame, skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split transactions export lines into typed rows and quarantined lines.
+TYPED_COLUMNS = {
+    "users": ["user_id", "is_active"],
+    "transactions": ["transaction_id", "date", "user_id", "is_blocked", "transaction_amount", "transaction_category_id"],
+}
 
-    Typed rows are the lines without error. Blocked lines are kept, each field
-    holding its value where it decodes by the same rules, else NULL.
-    Returns ``(typed, quarantine)``.
-    """
-    v = transaction_values(data_lines(lines, skip_header))
-    typed = v.where(F.col("error").isNull()).select(
-        "file_name",
-        "line_no",
-        "transaction_id",
-        "date",
-        "user_id",
-        "is_blocked",
-        "transaction_amount",
-        "transaction_category_id",
-    )
-    return typed, quarantine_rows(v, "transactions")
+
+def decoded_lines(lines: DataFrame, source: str, skip_header: bool = True) -> DataFrame:
+    """The lines of the ``source`` export, users or transactions, with their values, text and first broken rule."""
+    if source == "users":
+        return decode_users(lines, keep_line=True, skip_header=skip_header)
+    return transaction_values(data_lines(lines, skip_header))
 
 
-def load_users(lines: DataFrame, skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split users export lines into typed rows and quarantined lines."""
-    d = decode_users(lines, keep_line=True, skip_header=skip_header)
-    typed = d.where(F.col("error").isNull()).select("file_name", "line_no", "user_id", "is_active")
-    return typed, quarantine_rows(d, "users")
+def typed_and_quarantined(decoded: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """Split what ``decoded_lines`` gives into typed rows and quarantined lines.
+
+    Typed rows are the lines without error. Blocked transactions are kept, each field
+    holding its value where it decodes by the same rules, else NULL.
+    """
+    typed = decoded.where(F.col("error").isNull()).select("file_name", "line_no", *TYPED_COLUMNS[source])
+    return typed, quarantine_rows(decoded, source)
 
 
 def quarantine_rows(decoded: DataFrame, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import features
-from ledgerline.operators.diff import bag_diff
+from ledgerline.operators.diff import large_bag_diff
 from ledgerline.operators.ordinal import dense_ordinal
 from ledgerline.operators.training import blocked_training_rows
 from ledgerline.plans.common import save_if_absent_then_read
@@ -87,7 +87,7 @@ def result_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     txs = _transactions(spark, tables_dir)
     left = features.rolling_transaction_count(txs, ordered=False)
     right = features.lookback_distinct_count(txs)
-    return bag_diff(left, right, ["transaction_id", "user_id", "date", "total"])
+    return large_bag_diff(left, right, ["transaction_id", "user_id", "date", "total"])
 
 
 def sort_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Loading headerless deliveries into typed tables, each delivery whole or not at all.
 
 Every load writes its rows to folders of its own and, last of all, the deliveries it dealt with to ``loads``.
-Readers take only the loads listed there. What a stopped load has left is never read, and the next load
-replaces it. One load may run at a time.
+Readers take only the loads listed there, so what a stopped load has left is never read. One load may run at a time.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from ledgerline import schemas
 from ledgerline.operators import quality
 from ledgerline.operators.deliveries import DELIVERY, delivery_file
 from ledgerline.session import checkpoint_root
-from ledgerline.streaming.files import batch_folder, committed_versions, write_batch
+from ledgerline.streaming.files import read_folders, write_batch, written_batches
 
 
 def _placed(*fields: T.StructField) -> T.StructType:
@@ -34,8 +35,8 @@ TABLES = {
 
 def read_loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The rows of ``table`` (a key of ``TABLES``) under ``root`` from all finished loads."""
-    folders = [batch_folder(f"{root}/{table}", load) for load in committed_versions(spark, f"{root}/loads")]
-    return spark.read.schema(TABLES[table]).parquet(*folders) if folders else spark.createDataFrame([], TABLES[table])
+    loads = [folder.split("/")[-2:] for folder in written_batches(spark, f"{root}/loads").values()]
+    return read_folders(spark, ["/".join([root, table, *load]) for load in loads], TABLES[table])
 
 
 def load_deliveries(lines: DataFrame, root: str) -> None:
@@ -47,7 +48,7 @@ def load_deliveries(lines: DataFrame, root: str) -> None:
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    finished = committed_versions(spark, f"{root}/loads")
+    finished = written_batches(spark, f"{root}/loads")
     new = lines.join(read_loaded(spark, root, "loads"), DELIVERY, "left_anti") if finished else lines
 
     def decoded(kind: str, values: DataFrame) -> DataFrame:
@@ -63,10 +64,10 @@ def load_deliveries(lines: DataFrame, root: str) -> None:
     if loads.isEmpty():
         return
 
-    number = finished[-1] + 1 if finished else 0
+    place = {"batch_id": max(map(int, finished), default=-1) + 1, "attempt": uuid4().hex}
     stopped = loads.where("not loaded")
     for table, rows in files.items():
-        write_batch(rows.join(stopped, DELIVERY, "left_anti").select(*TABLES[table].names), f"{root}/{table}", number)
+        write_batch(rows.join(stopped, DELIVERY, "left_anti").select(*TABLES[table].names), f"{root}/{table}", **place)
     bad = [rows.where("error is not null").select(*TABLES["quarantine"].names) for rows in files.values()]
-    write_batch(bad[0].union(bad[1]), f"{root}/quarantine", number)
-    write_batch(loads, f"{root}/loads", number)
+    write_batch(bad[0].union(bad[1]), f"{root}/quarantine", **place)
+    write_batch(loads, f"{root}/loads", **place)

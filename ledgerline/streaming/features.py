@@ -69,9 +69,9 @@ def rolling_count_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{feature_path}/rows", batch_id)
-        # Read back from the batch's own folder, so that the stream's state is consulted once.
-        rows = spark.read.schema(KEY_SCHEMA).parquet(f"{feature_path}/rows/batch_id={batch_id}")
+        written = write_batch(batch, f"{feature_path}/rows", batch_id)
+        # Read back from the batch's own files, so that the stream's state is consulted once.
+        rows = spark.read.schema(KEY_SCHEMA).parquet(written)
         later = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days)))
         changes = features.daily_counts_of_rows(rows).select("user_id", later.alias("date"), "cnt_daily")
         add_changes(spark, changes, f"{feature_path}/counts", batch_id, DAILY_SCHEMA)

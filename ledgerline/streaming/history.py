@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.operators import history
-from ledgerline.streaming.files import EVERY_FILE, batch_folder, ensure_folder, path_exists, run_until_caught_up
+from ledgerline.streaming.files import (
+    EVERY_FILE,
+    ensure_folder,
+    path_exists,
+    read_folders,
+    run_until_caught_up,
+    write_batch,
+    written_batches,
+)
 
 BUCKET = "bucket"
 # Agreement numbers in a bucket.
@@ -38,19 +46,14 @@ def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _read_log(spark: SparkSession, log_path: str, up_to_batch: int, buckets: list[int | None]) -> DataFrame:
-    full = T.StructType(
-        [
-            *schemas.AGREEMENT_HISTORY.fields,
-            T.StructField("batch_id", T.LongType()),
-            T.StructField(BUCKET, T.LongType()),
-        ]
-    )
-    df = spark.read.schema(full).parquet(log_path)
+    batches = [folder for batch, folder in written_batches(spark, log_path).items() if int(batch) <= up_to_batch]
+    bucket = T.StructField(BUCKET, T.LongType())
+    # A file's rows lie in order of their buckets, so what holds others only is skipped by its statistics.
+    logged = read_folders(spark, batches, T.StructType([*schemas.AGREEMENT_HISTORY.fields, bucket]))
     wanted = F.col(BUCKET).isin([b for b in buckets if b is not None])
     if None in buckets:
         wanted = wanted | F.col(BUCKET).isNull()
-    df = df.where((F.col("batch_id") <= up_to_batch) & wanted)
-    return df.select(*schemas.AGREEMENT_HISTORY.fieldNames())
+    return logged.where(wanted).select(*schemas.AGREEMENT_HISTORY.fieldNames())
 
 
 def _numbered_sql(path: str) -> str:
@@ -91,7 +94,7 @@ def compact_history_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BUCKET, _bucket_of(F.col(history.KEY), bucket_width))
-        tagged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(log_path, batch_id))
+        write_batch(tagged.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET), log_path, batch_id)
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         if not touched:
             return

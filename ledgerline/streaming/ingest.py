@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.operators import quality
 from ledgerline.streaming.files import (
+    decoded_batch,
     export_line_stream,
-    numbered_batch,
     read_batches,
     run_until_caught_up,
     write_batch,
@@ -31,10 +30,6 @@ TYPED_USERS = T.StructType(
 )
 
 
-def _loader(kind: str):
-    return quality.load_transactions if kind == "transactions" else quality.load_users
-
-
 def ingest_exports(
     spark: SparkSession,
     root: str,
@@ -52,12 +47,11 @@ def ingest_exports(
     appended to ``table_path``; lines with an error, with their text and rule,
     to ``quarantine_path``. With ``skip_header=False`` the files have no header, and their first lines are records.
     """
-    load = _loader(kind)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = load(numbered_batch(batch, root), skip_header)
-        write_batch(typed, table_path, batch_id)
-        write_batch(quarantine, quarantine_path, batch_id)
+        with decoded_batch(batch, root, kind, skip_header) as (typed, quarantine):
+            write_batch(typed, table_path, batch_id)
+            write_batch(quarantine, quarantine_path, batch_id)
 
     stream = export_line_stream(spark, root, max_files_per_trigger)
     return run_until_caught_up(stream, handle, checkpoint, available_now)
@@ -79,11 +73,10 @@ def violations_stream(
     """
     queries = []
     for kind, root in (("users", users_root), ("transactions", transactions_root)):
-        load = _loader(kind)
 
-        def handle(batch: DataFrame, batch_id: int, load=load, kind=kind, root=root) -> None:
-            _, quarantine = load(numbered_batch(batch, root), skip_header)
-            write_batch(quarantine, table_path, batch_id, stream=f"{kind}-")
+        def handle(batch: DataFrame, batch_id: int, kind=kind, root=root) -> None:
+            with decoded_batch(batch, root, kind, skip_header) as (_, quarantine):
+                write_batch(quarantine, table_path, batch_id, stream=f"{kind}-")
 
         stream = export_line_stream(spark, root, max_files_per_trigger)
         queries.append(run_until_caught_up(stream, handle, f"{checkpoint.rstrip('/')}/{kind}", available_now))

@@ -1,9 +1,10 @@
 """The rolling transaction count and its parts."""
 
 import random
+from collections import Counter
 
 from ledgerline.operators import features
-from ledgerline.operators.diff import bag_diff
+from ledgerline.operators.diff import bag_diff, large_bag_diff, unequal_slots
 from tests.helpers import collect, day, t, transactions_df, u
 
 
@@ -130,3 +131,14 @@ def test_differences_are_listed_with_their_copies(spark):
     right = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "n int, s string")
     assert collect(bag_diff(left, right), ["n"]) == [(1, "a", 2, 1), (3, "c", 1, 0), (4, "d", 0, 1)]
     assert bag_diff(left, left).count() == 0
+
+
+def test_large_tables_are_compared_row_by_row_only_where_checksums_differ(spark):
+    same = [(i, f"v{i}") for i in range(300)] + [(None, "5"), (5, None), (7, "v7")]
+    left = spark.createDataFrame([*same, (1000, "a"), (None, "b")], "n int, v string")
+    right = spark.createDataFrame([*same, (None, "1000"), (7, "v7"), (None, None)], "n int, v string")
+    found = Counter(collect(large_bag_diff(left, right, ["n", "v"])))
+    assert found == Counter([(1000, "a", 1, 0), (None, "b", 1, 0), (None, "1000", 0, 1), (7, "v7", 2, 3), (None, None, 0, 1)])
+    assert len(unequal_slots(left, right, ["n", "v"])) <= len(found)
+    assert unequal_slots(left, left.repartition(3), ["n", "v"]) == []
+    assert large_bag_diff(left, left, ["n", "v"]).count() == 0

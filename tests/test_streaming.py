@@ -1,6 +1,7 @@
 """Incremental jobs reach the batch result, whatever the arrival order and replays."""
 
 import datetime as dt
+import glob
 import os
 import random
 import time
@@ -56,7 +57,8 @@ def test_merged_changes_give_the_same_counts(spark, scratch, monkeypatch):
         for key, n in added:
             total[key] += n
         assert dict(map(tuple, changes.read_counts(spark, f"{scratch}/log", schema).collect())) == dict(total)
-    os.remove(f"{scratch}/log/level=2/batch_id=8/_SUCCESS")
+    for merged in glob.glob(f"{scratch}/log/level=2/batch_id=8/*/_SUCCESS"):
+        os.remove(merged)
     assert dict(map(tuple, changes.read_counts(spark, f"{scratch}/log", schema).collect())) == dict(total)
 
 
