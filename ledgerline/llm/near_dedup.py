@@ -33,9 +33,8 @@ from ledgerline.operators.components import components
 BANDS = 32
 BAND_BINS = 4
 PERCENT = 75
-# Shingles are counted in so many slots, over about so many texts, to tell rare from common ones.
+# Shingles are counted in so many slots to tell rare from common ones.
 SLOT_BITS = 20
-COUNTED_TEXTS = 10_000
 # Sizes of shingle sets are one class up to this factor.
 SIZE_STEP = 1.05
 # Ids that are sent to every executor at most (8 bytes each); more are joined by a shuffle.
@@ -132,13 +131,12 @@ def unconnected(shared: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def slot_counts(texts: DataFrame) -> np.ndarray:
-    """How many shingles of a share of the texts fall in each slot of the hash range."""
+    """How many shingles of the texts fall in each slot of the hash range."""
 
     def compute(batch: pa.RecordBatch):
         return (((shingle_set(text.lower()) >> np.uint64(64 - SLOT_BITS)).astype(np.int32),) for text in utf8(batch.column("text")))
 
-    share = texts.filter(F.pmod(F.xxhash64("node"), F.lit(texts.count() // COUNTED_TEXTS + 1)) == 0)
-    slots = with_columns(share.select("text"), "slots array<int>", compute, drop=("text",))
+    slots = with_columns(texts.select("text"), "slots array<int>", compute, drop=("text",))
     found = slots.select(F.explode("slots").alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).cast("int").alias("n")).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.int32)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()

@@ -202,3 +202,8 @@ def test_pipeline_on_odd_and_empty_documents(spark, rows, scratch):
     pieces = corpus_pipeline.run(spark, f"{scratch}/some")
     assert pieces.count() > 50 and pieces.filter("length != bucket or offset != 0").count() == 0
     assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_common_shingles_are_counted_over_all_texts(spark):
+    texts = spark.range(20_001).select(F.col("id").alias("node"), F.lit(b"one two three four five").alias("text"))
+    assert near_dedup.slot_counts(texts).sum() == 20_001
