@@ -59,29 +59,26 @@ def rolling_count_stream(
     source: str,
     feature_path: str,
     checkpoint: str,
-    days: int = 7,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the rolling-count features under ``feature_path`` current as transactions arrive.
+    """Keep the rolling-count features under ``feature_path`` current as transactions arrive (see ``read_features``).
 
-    A new row adds 1 to its user's count on each of the ``days`` days after its own.
+    A new row adds 1 to its user's count on its own day, which counts for the days after it wherever it is read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         written = write_batch(batch, f"{feature_path}/rows", batch_id)
         # Read back from the batch's own files, so that the stream's state is consulted once.
         rows = spark.read.schema(KEY_SCHEMA).parquet(written)
-        later = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days)))
-        changes = features.daily_counts_of_rows(rows).select("user_id", later.alias("date"), "cnt_daily")
-        add_changes(spark, changes, f"{feature_path}/counts", batch_id, DAILY_SCHEMA)
+        add_changes(spark, features.daily_counts_of_rows(rows), f"{feature_path}/daily", batch_id, DAILY_SCHEMA)
 
     stream = new_transactions(spark, source, max_files_per_trigger).where("user_id is not null and date is not null")
     return run_until_caught_up(stream, handle, checkpoint, available_now)
 
 
-def read_features(spark: SparkSession, feature_path: str) -> DataFrame:
-    """Every distinct transaction with its rolling count as of all batches so far."""
-    counts = read_counts(spark, f"{feature_path}/counts", DAILY_SCHEMA)
-    joined = features.join_by_day(read_batches(spark, f"{feature_path}/rows", KEY_SCHEMA), counts, "left")
-    return features.order_features(joined.select(*KEY, F.coalesce("cnt_daily", F.lit(0)).alias("total")))
+def read_features(spark: SparkSession, feature_path: str, days: int = 7) -> DataFrame:
+    """Every distinct transaction with its user's count over the ``days`` days before, as of all batches so far."""
+    totals = features.lookback_sum(read_counts(spark, f"{feature_path}/daily", DAILY_SCHEMA), days)
+    rows = read_batches(spark, f"{feature_path}/rows", KEY_SCHEMA)
+    return features.order_features(features.daily_join_back(rows, totals, value="total"))

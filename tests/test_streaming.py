@@ -41,6 +41,8 @@ def test_rolling_and_daily_counts_with_late_rows_and_replays(spark, scratch):
         feature_streams.daily_counts_stream(spark, f"{scratch}/in", f"{scratch}/d", f"{scratch}/ck2")
     batch = features.rolling_transaction_count(transactions_df(spark, rows))
     assert collect(feature_streams.read_features(spark, f"{scratch}/f")) == collect(batch)
+    month = features.rolling_transaction_count(transactions_df(spark, rows), days=30)
+    assert collect(feature_streams.read_features(spark, f"{scratch}/f", days=30)) == collect(month)
     daily = features.daily_distinct_counts(transactions_df(spark, rows))
     assert Counter(collect(feature_streams.read_daily(spark, f"{scratch}/d"))) == Counter(collect(daily))
 
