@@ -7,33 +7,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import scratch_path
 
 # Parts of the row values that are compared by checksums; their numbers are collected, so there are at most so many.
 SLOTS = 4096
 
 
-def _all(conditions):
-    return reduce(lambda a, b: a & b, conditions)
-
-
 def bag_diff(left: DataFrame, right: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Row values whose number of copies differs between two bags, with ``n_left`` and ``n_right``.
 
-    Both sides are counted per distinct row first (a map-side aggregation), so
-    the comparison is one full outer join on null-safe equality of the values.
+    The rows of both sides are counted together, NULL being a value like any other, so each is shuffled once.
     """
     columns = columns or left.columns
-    lc = left.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_left")).alias("l")
-    rc = right.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_right")).alias("r")
-    lcol = {c: F.col(f"l.{c}") for c in [*columns, "n_left"]}
-    rcol = {c: F.col(f"r.{c}") for c in [*columns, "n_right"]}
-    joined = lc.join(rc, _all([lcol[c].eqNullSafe(rcol[c]) for c in columns]), "full_outer")
-    values = [F.when(lcol["n_left"].isNotNull(), lcol[c]).otherwise(rcol[c]).alias(c) for c in columns]
-    n_left = F.coalesce(lcol["n_left"], F.lit(0)).cast("bigint")
-    n_right = F.coalesce(rcol["n_right"], F.lit(0)).cast("bigint")
-    return joined.select(*values, n_left.alias("n_left"), n_right.alias("n_right")).where(
-        F.col("n_left") != F.col("n_right")
-    )
+
+    def counted(df: DataFrame, n_left: int, n_right: int) -> DataFrame:
+        return df.select(*columns, F.lit(n_left).alias("n_left"), F.lit(n_right).alias("n_right"))
+
+    both = counted(left, 1, 0).union(counted(right, 0, 1))
+    return both.groupBy(*columns).agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right")).where("n_left != n_right")
 
 
 def unequal_slots(left: DataFrame, right: DataFrame, columns: list[str]) -> list[int]:
@@ -56,13 +47,20 @@ def slot_of(columns: list[str]) -> Column:
     return F.pmod(F.xxhash64(*_null_safe(columns)), F.lit(SLOTS)).cast("int")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "compared")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def large_bag_diff(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """``bag_diff`` for large tables that are mostly equal and whose columns have the same types.
 
     Rows are dealt into slots by their values, and a slot's checksums are compared first: one row a slot is
-    shuffled. Only rows in slots that differ are then compared one by one, so equal tables take no join.
-    Each side is computed a second time where there are any.
+    shuffled. Only rows in slots that differ are then compared one by one, so rows of equal tables aren't shuffled.
+    Both sides are kept as files under ``spark.checkpoint.dir`` for that, so each is computed once.
     """
+    left, right = (_kept(df.select(*columns)) for df in (left, right))
     slots = unequal_slots(left, right, columns)
     differ = slot_of(columns).isin(slots) if slots else F.lit(False)
     return bag_diff(left.where(differ), right.where(differ), columns)

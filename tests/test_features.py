@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import features
 from ledgerline.operators.diff import bag_diff, large_bag_diff, unequal_slots
 from tests.helpers import collect, day, t, transactions_df, u
@@ -142,3 +144,15 @@ def test_large_tables_are_compared_row_by_row_only_where_checksums_differ(spark)
     assert len(unequal_slots(left, right, ["n", "v"])) <= len(found)
     assert unequal_slots(left, left.repartition(3), ["n", "v"]) == []
     assert large_bag_diff(left, left, ["n", "v"]).count() == 0
+
+
+def test_compared_tables_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def value(n):
+        computed.add(1)
+        return n
+
+    left = spark.range(50).select(F.udf(value, "long")("id").alias("n"))
+    assert collect(large_bag_diff(left, spark.range(49).toDF("n"), ["n"])) == [(49, 1, 0)]
+    assert computed.value == 50
