@@ -120,6 +120,7 @@ def test_report_counts_users_that_arrive_after_their_transactions(spark, scratch
     report_streams.category_report_streams(spark, *paths)
     assert collect(report_streams.read_report(spark, f"{scratch}/r")) == [(1, 5, 1)]
     assert os.path.isdir(f"{scratch}/s/active")
+    assert "Broadcast" not in report_streams.current_report(spark, f"{scratch}/s")._jdf.queryExecution().executedPlan().toString()
 
 
 def test_late_and_redelivered_files(spark, scratch):
