@@ -10,9 +10,12 @@ import json
 import os
 import re
 from functools import cache
+from itertools import compress, pairwise
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
@@ -23,6 +26,8 @@ REMEMBERED_BYTES = 150_000_000
 ENTRY_BYTES = 200
 
 WORD_END = "</w>"
+# Stands between words that are encoded together. They are in lower case by then, so it is in none of them.
+BETWEEN = "X "
 # Pieces that stand by themselves within a word; what is left between them are runs of letters.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")
 ASCII_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9a-z]+")
@@ -95,8 +100,8 @@ class PieceVocabulary:
 class WordVocabulary:
     """A vocabulary of lower-case words, whose last token is marked as a word's end, and a memory of the words met.
 
-    No token spans white space, so a text's ids are those of its words in turn. For a word not met before, a
-    space stands for the mark at the end of each piece.
+    No token spans white space, so a text's ids are those of its words in turn, and each different word of some
+    texts is looked up once. For a word not met before, a space stands for the mark at the end of each piece.
     """
 
     def __init__(self, path: str):
@@ -107,44 +112,57 @@ class WordVocabulary:
         self.encoding = Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.whole = Tokenizer.from_file(path)
         self.size = self.whole.get_vocab_size()
-        self.ends = np.zeros(self.size, bool)
-        self.ends[[i for token, i in ranks.items() if token.endswith(b" ") and len(token) > 1]] = True
+        self.between = ranks[BETWEEN.encode()]
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        texts = [word.decode("utf-8", "replace") for word in words]
-        elsewhere = [i for i, text in enumerate(texts) if ELSEWHERE.search(text)]
-        for i, found in zip(elsewhere, self.whole.encode_batch_fast([texts[i] for i in elsewhere], add_special_tokens=False), strict=True):
-            self.known[words[i]] = np.array(found.ids, "<u4").tobytes()
-        here = sorted(set(range(len(texts))).difference(elsewhere))
-        joined = "\n".join([texts[i] for i in here])
+    def _pieces_encoded(self, texts: list[str]) -> list[bytes]:
+        """The ids of words that both libraries fold and class in the same way."""
+        joined = "\n".join(texts)
         if not joined.isascii():
             joined = normalize("NFC", joined)
         joined = joined.lower()
-        spaced = (ASCII_PIECE if joined.isascii() else PIECE).sub(r" \g<0> ", joined)
-        pieces = [line.split() for line in spaced.split("\n")] if here else []
-        ids = self.encoding.encode_to_numpy(" ".join([piece for own in pieces for piece in own]) + " ").astype("<u4") if here else np.empty(0, "<u4")
-        last = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-        cuts = 4 * last[np.cumsum([0, *map(len, pieces)])]
+        spaced = (ASCII_PIECE if joined.isascii() else PIECE).sub(r" \g<0> ", joined).replace("\n", f" {BETWEEN}")
+        ids = self.encoding.encode_to_numpy(f"{' '.join(spaced.split())} {BETWEEN}").astype("<u4")
+        between = 4 * np.flatnonzero(ids == self.between)
         raw = ids.tobytes()
-        for i, start, end in zip(here, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            self.known[words[i]] = raw[start:end]
-        self.held += sum(map(len, words)) + len(raw) + ENTRY_BYTES * len(words)
+        return [raw[before + 4 : after] for before, after in pairwise([-4, *between.tolist()])]
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words not met before, which are remembered from now on."""
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
+        joined = b"\n".join(words).decode("utf-8", "replace")
+        texts = joined.split("\n")
+        if ELSEWHERE.search(joined):
+            elsewhere = [ELSEWHERE.search(text) is not None for text in texts]
+            others = iter(self.whole.encode_batch_fast([*compress(texts, elsewhere)], add_special_tokens=False))
+            here = iter(self._pieces_encoded([text for text, other in zip(texts, elsewhere, strict=True) if not other]))
+            found = [np.array(next(others).ids, "<u4").tobytes() if other else next(here) for other in elsewhere]
+        else:
+            found = self._pieces_encoded(texts)
+        self.known.update(zip(words, found, strict=True))
+        self.held += len(joined) + sum(map(len, found)) + ENTRY_BYTES * len(words)
+        return found
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
-        words = [(text or b"").split() for text in texts]
-        found = [list(map(self.known.get, own)) for own in words]
-        new = {word for own, ids in zip(words, found, strict=True) if None in ids for word, i in zip(own, ids, strict=True) if i is None}
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        places = words.values.dictionary_encode()
+        different = places.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        found = [*map(self.known.get, different)]
+        new = [word for word, ids in zip(different, found, strict=True) if ids is None]
         if new:
-            self._learn(list(new))
-            for own, ids in zip(words, found, strict=True):
-                if None in ids:
-                    ids[:] = [self.known[word] if i is None else i for word, i in zip(own, ids, strict=True)]
-        return [b"".join(ids) for ids in found]
+            learned = iter(self._learn(new))
+            found = [next(learned) if ids is None else ids for ids in found]
+        # The ids of all different words in one row, from which those of each word of the texts are taken.
+        ids = np.frombuffer(b"".join(found), "<u4")
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(lengths) - lengths
+        place = places.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[place])])
+        raw = ids[np.arange(ends[-1]) + np.repeat(starts[place] - ends[:-1], lengths[place])].tobytes()
+        return [raw[start:end] for start, end in pairwise((4 * ends[words.offsets.to_numpy()]).tolist())]
 
 
 @cache

@@ -42,6 +42,21 @@ def test_word_ids_are_those_of_the_tokenizers_library(folder, monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
 
 
+def test_each_different_word_is_looked_up_once(folder):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, word):
+            self.looked_up += 1
+            return super().get(word)
+
+    vocabulary = vocabularies.WordVocabulary(os.path.join(folder, "word_bpe_49k.json"))
+    vocabulary.known = Counted()
+    first, second, third = vocabulary.encode([b"one two two", None, b"two\tone " * 1000])
+    assert vocabulary.known.looked_up <= 3  # White space at an end leaves an empty word.
+    assert len(first) == 12 and second == b"" and third == (first[4:8] + first[:4]) * 1000
+
+
 def test_byte_ids_are_those_of_the_tokenizers_library(folder):
     path = os.path.join(folder, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
