@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline import schemas
+from ledgerline.operators.quality import transaction_steps
 from ledgerline.streaming.files import (
     decoded_batch,
     export_line_stream,
@@ -48,8 +49,10 @@ def ingest_exports(
     to ``quarantine_path``. With ``skip_header=False`` the files have no header, and their first lines are records.
     """
 
+    steps = transaction_steps() if kind == "transactions" else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with decoded_batch(batch, root, kind, skip_header) as (typed, quarantine):
+        with decoded_batch(batch, root, kind, skip_header, steps) as (typed, quarantine):
             write_batch(typed, table_path, batch_id)
             write_batch(quarantine, quarantine_path, batch_id)
 

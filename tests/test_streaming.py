@@ -8,6 +8,7 @@ import time
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import features, history
@@ -15,7 +16,7 @@ from ledgerline.plans import ingest_jobs
 from ledgerline.streaming import changes
 from ledgerline.streaming import features as feature_streams
 from ledgerline.streaming import history as history_streams
-from ledgerline.streaming import ingest
+from ledgerline.streaming import files, ingest
 from ledgerline.streaming import report as report_streams
 from tests.helpers import collect, history_df, t, transactions_df, u, write_export
 
@@ -137,3 +138,11 @@ def test_late_and_redelivered_files(spark, scratch):
     assert deliver("late.csv", f"{u(2)},1", 10).count() == 2
     assert deliver("late.csv", f"{u(2)},1", 9).count() == 2
     assert {r.user_id for r in deliver("later.csv", f"{u(3)},0", 400).collect()} == {u(1), u(2), u(3)}
+
+
+def test_lines_of_one_file_are_decoded_on_all_cores(spark):
+    lines = [(f"line {i}", "file:/in/2021/a.csv", 0) for i in range(1_000)]
+    batch = spark.createDataFrame(lines, "value string, _path string, _block long").coalesce(1)
+    numbered = files.numbered_batch(batch, "/in").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in numbered) == [("2021/a.csv", i, f"line {i}") for i in range(1_000)]
+    assert len({r.task for r in numbered}) == spark.sparkContext.defaultParallelism > 1
