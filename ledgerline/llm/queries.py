@@ -86,9 +86,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document how much of it is repeated elsewhere, and a checksum of the rest."""
+    """Per document how much of it is repeated elsewhere, a checksum of the rest, and how many passages it shares, shorter ones included."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeats.deduplicated(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = repeats.deduplicated(docs, passages=True)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_passages")
 
 
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

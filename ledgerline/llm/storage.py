@@ -12,14 +12,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files, so nothing is computed twice and a lost executor costs no
     more than the tasks it ran.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -137,6 +137,37 @@ def test_long_repeats_match_a_count_of_all_windows(spark, docs, rows, monkeypatc
     assert found == expected
 
 
+@pytest.mark.parametrize("most_strings", [1_000, 3, 1])
+def test_shorter_passages_are_counted_and_stay(spark, rows, monkeypatch, most_strings):
+    monkeypatch.setattr(repeats, "MOST_STRINGS", most_strings)
+    rng = random.Random(8)
+
+    def new(k):
+        return " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1000, 4000)}" for _ in range(k))
+
+    # Made-up texts: one passage of 55 words in two texts, one of 45, and phrases that come again soon in one text.
+    long, short, phrases = new(55), new(45), [new(12), new(17), new(23)]
+    texts = [f"{new(40)} {shared} {new(30 * i)}".strip() for i, shared in enumerate([long, long, short, short, new(55)])]
+    texts += [" ".join(rng.choice(phrases) for _ in range(9)) for _ in range(6)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate([*texts, *(r[1] for r in rows)])], "doc_id long, text string")
+    all_texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+
+    def covered(width):
+        times = Counter(t[i : i + width] for t in all_texts.values() for i in range(len(t) - width + 1))
+        for doc_id, text in all_texts.items():
+            gone = bytearray(len(text))
+            for i in range(len(text) - width + 1):
+                if times[text[i : i + width]] > 1:
+                    gone[i : i + width] = b"\1" * width
+            yield doc_id, "".join(chr(c) if g else "\0" for c, g in zip(text, gone, strict=True)).split("\0")
+
+    passages = {doc_id: sum(len(part.split()) > 50 for part in parts) for doc_id, parts in covered(250)}
+    removed = {doc_id: sum(map(len, parts)) for doc_id, parts in covered(400)}
+    assert [passages[i] for i in range(5)] == [1, 1, 0, 0, 0] and not any(removed[i] for i in range(5))
+    found = repeats.deduplicated(docs.repartition(5), passages=True).collect()
+    assert {r.doc_id: (r.n_passages, r.n_removed) for r in found} == {i: (passages[i], removed[i]) for i in all_texts}
+
+
 def test_shared_passages_go_by_their_number_of_words(spark):
     def prose(seed, n):
         return " ".join(f"w{seed}x{i}" for i in range(n))
